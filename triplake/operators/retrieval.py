@@ -113,3 +113,38 @@ def build_prompts(questions: DataFrame, context: DataFrame, index: DataFrame) ->
     )
     docs = F.when(use, F.transform(F.col("ctx"), lambda s: s["doc_id"])).otherwise(F.array().cast("array<bigint>"))
     return j.select("question_id", F.array_join(parts, "\n\n").alias("prompt_text"), docs.alias("context_docs"))
+
+
+def hashed_embedding(chunks: DataFrame, key: str = "doc_id", text_col: str = "body", dims: int = 32) -> DataFrame:
+    """A built-in text embedder: L2-normalised counts of hashed lower-case word tokens.
+
+    Words are exploded and counted per (chunk, bucket) with a partially combined
+    aggregate, so a very long text is spread over tasks; each chunk then gathers
+    at most ``dims`` counts. Callers with a real embedding model pass their own
+    function to ``embed_chunks`` instead.
+    """
+    words = chunks.select(key, F.explode(F.split(F.lower(F.col(text_col)), r"[^\p{L}\p{N}]+")).alias("w")).where(
+        F.col("w") != ""
+    )
+    counts = words.groupBy(key, F.pmod(F.xxhash64("w"), F.lit(dims)).cast("int").alias("b")).agg(
+        F.count(F.lit(1)).cast("double").alias("n")
+    )
+    per_chunk = counts.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("b", "n"))).alias("m"))
+    vec = F.transform(F.sequence(F.lit(0), F.lit(dims - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
+    norm = F.sqrt(F.aggregate(F.col("v"), F.lit(0.0), lambda acc, x: acc + x * x))
+    out = per_chunk.select(key, vec.alias("v")).select(
+        key, F.transform(F.col("v"), lambda x: (x / norm).cast("float")).alias("embedding")
+    )
+    zero = F.array_repeat(F.lit(0.0).cast("float"), dims)
+    return chunks.drop("embedding").join(out, key, "left").withColumn("embedding", F.coalesce("embedding", zero))
+
+
+def embed_chunks(chunks: DataFrame, embed=None, dims: int = 32) -> DataFrame:
+    """Chunks with a fresh ``embedding`` from ``embed`` (a pandas Series -> Series of vectors) or the hashed embedder."""
+    if embed is None:
+        return hashed_embedding(chunks, dims=dims)
+    from pyspark.sql.functions import pandas_udf
+    from pyspark.sql.types import ArrayType, FloatType
+
+    udf = pandas_udf(embed, ArrayType(FloatType()))
+    return chunks.withColumn("embedding", udf(F.col("body")))

@@ -60,3 +60,11 @@ SELECT question_id, CAST(rank AS INTEGER) AS rank, doc_id, similarity FROM (
     SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY similarity DESC, doc_id ASC) AS rank FROM s
 ) WHERE rank <= 3
 """
+
+
+def embed_release_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release-note chunks re-embedded before indexing (built-in hashed embedder by default)."""
+    from triplake.operators.retrieval import embed_chunks
+
+    chunks = read_table(spark, data_dir, "release_notes")
+    return embed_chunks(chunks).select("doc_id", "source_url", "chunk_no", "embedding")
