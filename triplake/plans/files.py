@@ -357,3 +357,74 @@ def save_table_modes(spark: SparkSession, data_dir: str) -> DataFrame:
         save_table(spark, revenue_report(spark, data_dir, 2020), name, path, mode)
         outs.append(spark.table(name).select(F.lit(mode).alias("mode"), *REPORT_COLUMNS))
     return reduce(lambda a, b: a.unionByName(b), outs)
+
+
+# ---------------------------------------------------------------- DuckDB statements of the file jobs
+
+LAKE_ANALYTICS_VIEW_SQL = """
+SELECT CAST(VendorID AS INTEGER) AS VendorID, tpep_pickup_datetime AS Pickup_DateTime,
+       tpep_dropoff_datetime AS Dropoff_DateTime, CAST(passenger_count AS INTEGER) AS Passenger_Count,
+       trip_distance AS Trip_Distance, CAST(round(CAST(total_amount AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS Total_Amount,
+       CAST(regexp_extract(filename, '_tripdata_([0-9]{4})-([0-9]{2})', 1) AS INTEGER) AS Year,
+       CAST(regexp_extract(filename, '_tripdata_([0-9]{4})-([0-9]{2})', 2) AS INTEGER) AS Month
+FROM yellow_trips
+"""
+
+EXTERNAL_PARQUET_TABLE_SQL = "SELECT * FROM yellow_trips"
+
+WRITE_MONTH_PARTITIONED_SQL = """
+SELECT *, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month FROM yellow_trips
+"""
+
+GREEN_TEXT_NAMES = [c for c, _ in GREEN.columns]
+
+READ_CSV_TEXT_COLUMNS_SQL = f"""
+SELECT file_name, line_no,
+       {', '.join(f"string_split(line, ',')[{i + 1}] AS {c}" for i, c in enumerate(GREEN_TEXT_NAMES))}
+FROM raw_csv_lines
+WHERE starts_with(file_name, 'green_tripdata_') AND line_no > 1 AND line <> ''
+"""
+
+
+def _duck_lenient(c: str, kind: str) -> str:
+    t = f"nullif(regexp_replace({c}, '^[ \\t\\r]+|[ \\t\\r]+$', '', 'g'), '')"
+    if kind == "bigint":
+        return (
+            f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+([.]0*)?') "
+            f"THEN TRY_CAST(regexp_replace({t}, '[.]0*$', '') AS BIGINT) END"
+        )
+    if kind == "double":
+        return f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST({t} AS DOUBLE) END"
+    if kind == "timestamp_ntz":
+        return (
+            f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN TRY_CAST({t} AS TIMESTAMP) END"
+        )
+    return t
+
+
+LENIENT_CAST_TEXT_SQL = f"""
+SELECT file_name, line_no, {', '.join(f'{_duck_lenient(c, k)} AS {c}' for c, k in GREEN.columns)}
+FROM ({READ_CSV_TEXT_COLUMNS_SQL}) t
+"""
+
+_REPORT_SQL_COLS = """revenue_zone, revenue_month, service_type, revenue_monthly_fare, revenue_monthly_extra,
+       revenue_monthly_mta_tax, revenue_monthly_tip_amount, revenue_monthly_tolls_amount,
+       revenue_monthly_improvement_surcharge, revenue_monthly_total_amount, revenue_monthly_congestion_surcharge,
+       avg_monthly_passenger_count, avg_monthly_trip_distance"""
+
+
+def _year_report(year: int) -> str:
+    from triplake.plans.revenue import REVENUE_REPORT_SQL
+
+    return REVENUE_REPORT_SQL.replace("FROM yellow_trips", f"FROM yellow_trips WHERE starts_with(filename, 'yellow_tripdata_{year}-')").replace(
+        "FROM green_trips", f"FROM green_trips WHERE starts_with(filename, 'green_tripdata_{year}-')"
+    )
+
+
+SAVE_TABLE_MODES_SQL = f"""
+SELECT 'append' AS mode, {_REPORT_SQL_COLS} FROM ({_year_report(2019)}) a
+UNION ALL SELECT 'append', {_REPORT_SQL_COLS} FROM ({_year_report(2020)}) b
+UNION ALL SELECT 'overwrite', {_REPORT_SQL_COLS} FROM ({_year_report(2020)}) c
+UNION ALL SELECT 'ignore', {_REPORT_SQL_COLS} FROM ({_year_report(2019)}) d
+"""

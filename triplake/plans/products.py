@@ -74,11 +74,44 @@ def keep_json_fields(spark: SparkSession, data_dir: str, fields: tuple = ("brand
 def product_brand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average numeric price per exact brand text, highest first; kept fields written as JSON."""
     feeds = read_table(spark, data_dir, "product_feeds")
-    kept = keep_fields(feeds, ["brand", "price"])
-    el = product_elements(feeds).select(
-        "fetch_id", "position", json_number(F.parse_json(F.col("product")), "price").alias("price_value")
+    el = product_elements(feeds).withColumn("_m", F.from_json(F.col("product"), "map<string,string>"))
+    kept = el.select(
+        "fetch_id",
+        "position",
+        F.when(F.map_contains_key("_m", "brand"), F.col("_m")["brand"]).otherwise(F.lit("N/A")).alias("brand"),
+        F.when(F.map_contains_key("_m", "price"), F.col("_m")["price"]).otherwise(F.lit("N/A")).alias("price"),
+        json_number(F.parse_json(F.col("product")), "price").alias("price_value"),
     )
     path = os.path.join(work_dir(spark, "products"), "kept_fields")
-    kept.join(el, ["fetch_id", "position"]).write.mode("overwrite").json(path)
+    kept.write.mode("overwrite").json(path)
     rows = spark.read.schema("fetch_id bigint, position int, brand string, price string, price_value double").json(path)
     return avg_price_by_brand(rows)
+
+
+# DuckDB statements of the product jobs.
+_ELEMENTS = """
+WITH docs AS (
+    SELECT fetch_id, CAST(body AS JSON) AS j FROM product_feeds WHERE json_valid(body)
+), el AS (
+    SELECT fetch_id, CAST(i AS INTEGER) AS position, json_extract(j, '$.products[' || i || ']') AS p
+    FROM docs, range(CAST(coalesce(json_array_length(j, '$.products'), 0) AS BIGINT)) r(i)
+)
+"""
+
+READ_JSON_ARRAY_SQL = _ELEMENTS + """
+SELECT fetch_id, position,
+       TRY_CAST(json_extract(p, '$.id') AS BIGINT) AS id,
+       CASE WHEN json_type(p, '$.title') = 'VARCHAR' THEN json_extract_string(p, '$.title') END AS title,
+       CASE WHEN json_type(p, '$.category') = 'VARCHAR' THEN json_extract_string(p, '$.category') END AS category,
+       CASE WHEN json_type(p, '$.brand') = 'VARCHAR' THEN json_extract_string(p, '$.brand') END AS brand,
+       CASE WHEN json_type(p, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+            THEN CAST(json_extract(p, '$.price') AS DOUBLE) END AS price
+FROM el
+"""
+
+PRODUCT_BRAND_REPORT_SQL = _ELEMENTS + """
+SELECT CASE WHEN json_exists(p, '$.brand') THEN json_extract_string(p, '$.brand') ELSE 'N/A' END AS brand,
+       round(AVG(CASE WHEN json_type(p, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+                      THEN CAST(json_extract(p, '$.price') AS DOUBLE) END), 2) AS avg_price
+FROM el GROUP BY 1
+"""
