@@ -38,15 +38,12 @@ def text_of(c: Column, kind: str, time_format: str = TIME_FORMAT) -> Column:
 
 def clean_blank(c: Column) -> Column:
     """Trim blanks, tabs and carriage returns from both ends."""
-    return F.regexp_replace(c, r"^[ \t\r]+|[ \t\r]+$", "")
+    return F.btrim(c, F.lit(" \t\r"))
 
 
 def parse_integer(s: Column) -> Column:
     """Integer text (optionally an integral decimal) to bigint; anything else null."""
-    return F.when(
-        s.rlike(INTEGER_PATTERN),
-        F.regexp_replace(s, r"\.0*$", "").try_cast("bigint"),
-    )
+    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("decimal(38,0)").try_cast("bigint"))
 
 
 def parse_double(s: Column) -> Column:

@@ -94,17 +94,25 @@ def bind_typed(df: DataFrame, columns: list[tuple[str, str]], by: str = "name")
     """Bind fields to typed columns by header ``name`` or by ``position``.
 
     Adds the typed columns and ``bad_value`` (any non-null field failed to parse).
+    The raw text, the cleaned text and the parsed value are separate projections,
+    so each expression is evaluated once per row and every generated method stays small.
     """
-    values, fails = [], []
-    for i, (name, kind) in enumerate(columns):
-        raw = field_by_name(name) if by == "name" else F.get(F.col("fields"), F.lit(i))
-        v, failed = typed_value(raw, kind)
-        values.append(v.alias(name))
-        fails.append(failed)
+    n = len(columns)
+    raws = [
+        (field_by_name(name) if by == "name" else F.get(F.col("fields"), F.lit(i))).alias(f"_raw{i}")
+        for i, (name, _) in enumerate(columns)
+    ]
+    step = df.select("*", *raws)
+    cleaned = []
+    for i in range(n):
+        t = clean_blank(F.col(f"_raw{i}"))
+        cleaned.append(F.when(~t.isin(NULL_TOKENS), t).alias(f"_t{i}"))
+    step = step.select("*", *cleaned).drop(*[f"_raw{i}" for i in range(n)])
+    step = step.select("*", *[parse_typed(F.col(f"_t{i}"), kind).alias(name) for i, (name, kind) in enumerate(columns)])
     bad = F.lit(False)
-    for f in fails:
-        bad = bad | f
-    return df.select("*", *values, bad.alias("bad_value"))
+    for i, (name, _) in enumerate(columns):
+        bad = bad | (F.col(f"_t{i}").isNotNull() & F.col(name).isNull())
+    return step.select("*", bad.alias("bad_value")).drop(*[f"_t{i}" for i in range(n)])
 
 
 def parse_trip_lines(lines: DataFrame, svc: Service) -> DataFrame:
