@@ -428,3 +428,61 @@ UNION ALL SELECT 'append', {_REPORT_SQL_COLS} FROM ({_year_report(2020)}) b
 UNION ALL SELECT 'overwrite', {_REPORT_SQL_COLS} FROM ({_year_report(2020)}) c
 UNION ALL SELECT 'ignore', {_REPORT_SQL_COLS} FROM ({_year_report(2019)}) d
 """
+
+
+def _duck_strict(expr: str, kind: str) -> tuple[str, str]:
+    """(parsed value, failed flag) of a raw field under the landing rules, in DuckDB SQL."""
+    t = f"(CASE WHEN trim({expr}, ' \\t\\r') IN ('', 'NA', 'N/A') THEN NULL ELSE trim({expr}, ' \\t\\r') END)"
+    v = _duck_lenient(t, kind) if kind != "string" else t
+    return v, f"({t} IS NOT NULL AND ({v}) IS NULL)"
+
+
+def _land_sql(svc: Service) -> str:
+    fails = []
+    for name, kind in svc.columns:
+        pos = f"list_position(names, '{name}')"
+        raw = f"CASE WHEN {pos} > 0 THEN fields[{pos}] END"
+        _, failed = _duck_strict(raw, kind)
+        fails.append(failed)
+    bad_value = " OR ".join(fails)
+    return f"""
+    SELECT l.file_name, '{svc.name}' AS service,
+           CAST(regexp_extract(l.file_name, '_tripdata_([0-9]{{4}})-([0-9]{{2}})', 1) AS INTEGER) AS year,
+           CAST(regexp_extract(l.file_name, '_tripdata_([0-9]{{4}})-([0-9]{{2}})', 2) AS INTEGER) AS month,
+           l.line_no, l.clean, h.header,
+           list_transform(string_split(l.clean, ','), lambda f: regexp_replace(f, '^"(.*)"$', '\\1')) AS fields,
+           list_transform(string_split(h.header, ','), lambda f: regexp_replace(f, '^"(.*)"$', '\\1')) AS names
+    FROM cleaned l JOIN headers h USING (file_name)
+    WHERE regexp_full_match(l.file_name, '{svc.name}_tripdata_[0-9]{{4}}-[0-9]{{2}}[.]csv')
+    """, bad_value
+
+
+def _land_status_sql() -> str:
+    parts = []
+    for svc in (YELLOW, GREEN):
+        body, bad_value = _land_sql(svc)
+        parts.append(
+            f"""
+    SELECT file_name, service, year, month,
+           COUNT(*) FILTER (WHERE NOT skip) AS data_lines,
+           COUNT(*) FILTER (WHERE bad) AS bad_lines,
+           MIN(line_no) FILTER (WHERE bad) AS first_bad_line
+    FROM (
+        SELECT *, NOT skip AND (len(fields) <> len(names) OR ({bad_value})) AS bad
+        FROM (SELECT *, clean = '' OR clean = header AS skip FROM ({body}) b) s
+    ) x GROUP BY ALL"""
+        )
+    return f"""
+WITH cleaned AS (
+    SELECT file_name, line_no, regexp_replace(regexp_replace(line, '^\\x{{FEFF}}', ''), '\\r$', '') AS clean
+    FROM raw_csv_lines
+), headers AS (
+    SELECT file_name, MIN(clean) AS header FROM cleaned WHERE line_no = 1 GROUP BY file_name
+), st AS ({' UNION ALL '.join(parts)})
+SELECT file_name, service, year, month, CASE WHEN bad_lines = 0 THEN 'landed' ELSE 'failed' END AS status,
+       data_lines, bad_lines, first_bad_line
+FROM st
+"""
+
+
+LAND_MONTHLY_CSV_SQL = _land_status_sql()
