@@ -488,3 +488,44 @@ FROM st
 
 
 LAND_MONTHLY_CSV_SQL = _land_status_sql()
+
+
+def _positional_sql(svc: Service) -> str:
+    vals, fails = [], []
+    for i, (name, kind) in enumerate(svc.columns):
+        v, failed = _duck_strict(f"fields[{i + 1}]", kind)
+        vals.append(f"{v} AS {name}")
+        fails.append(failed)
+    return f"""
+WITH cleaned AS (
+    SELECT file_name, line_no, regexp_replace(regexp_replace(line, '^\\x{{FEFF}}', ''), '\\r$', '') AS clean
+    FROM raw_csv_lines WHERE regexp_full_match(file_name, '{svc.name}_tripdata_[0-9]{{4}}-[0-9]{{2}}[.]csv')
+), headers AS (
+    SELECT file_name, MIN(clean) AS header FROM cleaned WHERE line_no = 1 GROUP BY file_name
+), rows_ AS (
+    SELECT c.file_name, c.line_no,
+           list_transform(string_split(c.clean, ','), lambda f: regexp_replace(f, '^"(.*)"$', '\\1')) AS fields
+    FROM cleaned c JOIN headers h USING (file_name)
+    WHERE c.clean <> '' AND c.clean <> h.header
+), typed AS (
+    SELECT file_name, {', '.join(vals)}, len(fields) < {len(svc.columns)} OR {' OR '.join(fails)} AS bad FROM rows_
+)
+SELECT file_name, {', '.join(svc.column_names)} FROM typed
+WHERE file_name NOT IN (SELECT file_name FROM typed WHERE bad)
+"""
+
+
+EXTERNAL_CSV_POSITIONAL_SQL = _positional_sql(YELLOW)
+
+ZONE_LOOKUP_LOAD_SQL = """
+WITH z AS (
+    SELECT line_no, regexp_replace(regexp_replace(line, '^\\x{FEFF}', ''), '\\r$', '') AS clean
+    FROM raw_csv_lines WHERE file_name = 'taxi_zone_lookup.csv'
+), d AS (
+    SELECT list_transform(regexp_extract_all(clean, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+                          lambda t: CASE WHEN starts_with(t, '"') THEN replace(regexp_replace(t, '^"|"$', '', 'g'), '""', '"')
+                                         WHEN t <> '' THEN t END) AS f
+    FROM z WHERE clean <> '' AND clean NOT IN (SELECT clean FROM z WHERE line_no = 1)
+)
+SELECT TRY_CAST(f[1] AS INTEGER) AS location_id, f[2] AS borough, f[3] AS zone, f[4] AS service_zone FROM d
+"""

@@ -115,3 +115,10 @@ SELECT CASE WHEN json_exists(p, '$.brand') THEN json_extract_string(p, '$.brand'
                       THEN CAST(json_extract(p, '$.price') AS DOUBLE) END), 2) AS avg_price
 FROM el GROUP BY 1
 """
+
+KEEP_JSON_FIELDS_SQL = _ELEMENTS + """
+SELECT fetch_id, position,
+       CASE WHEN json_exists(p, '$.brand') THEN json_extract_string(p, '$.brand') ELSE 'N/A' END AS brand,
+       CASE WHEN json_exists(p, '$.price') THEN json_extract_string(p, '$.price') ELSE 'N/A' END AS price
+FROM el
+"""
