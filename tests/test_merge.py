@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from triplake.operators import merge
-from triplake.plans.loads import backfill, keyed, load_month
+from triplake.plans.loads import backfill, load_month
 from triplake.schemas import YELLOW
 
 YDDL = ", ".join(f"{n} {t}" for n, t in YELLOW.columns) + ", filename string"

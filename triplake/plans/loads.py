@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from triplake.functions.keys import row_key
 from triplake.operators import merge, trips
-from triplake.schemas import GREEN, SERVICES, STAGED_NAMES, TRIP_KEY, YELLOW, Service
-from triplake.session import broadcast_if_small, read_table, work_dir
+from triplake.schemas import SERVICES, STAGED_NAMES, TRIP_KEY, YELLOW, Service
+from triplake.session import read_table, work_dir
 from triplake.sources.tables import path_has_data
 
 WAREHOUSE_PARTITION = "pickup_month"
