@@ -529,3 +529,48 @@ WITH z AS (
 )
 SELECT TRY_CAST(f[1] AS INTEGER) AS location_id, f[2] AS borough, f[3] AS zone, f[4] AS service_zone FROM d
 """
+
+
+def _good_lines_sql(svc: Service, file: str) -> str:
+    body, bad_value = _land_sql(svc)
+    vals = []
+    for name, kind in svc.columns:
+        pos = f"list_position(names, '{name}')"
+        v, _ = _duck_strict(f"CASE WHEN {pos} > 0 THEN fields[{pos}] END", kind)
+        vals.append(f"{v} AS {name}")
+    return f"""
+WITH cleaned AS (
+    SELECT file_name, line_no, regexp_replace(regexp_replace(line, '^\\x{{FEFF}}', ''), '\\r$', '') AS clean
+    FROM raw_csv_lines WHERE file_name = '{file}'
+), headers AS (
+    SELECT file_name, MIN(clean) AS header FROM cleaned WHERE line_no = 1 GROUP BY file_name
+), b AS ({body}),
+good AS (
+    SELECT line_no, {', '.join(vals)} FROM b
+    WHERE NOT (clean = '' OR clean = header) AND NOT (len(fields) <> len(names) OR ({bad_value}))
+)
+"""
+
+
+HEAD_THEN_SORT_SQL = _good_lines_sql(YELLOW, "yellow_tripdata_2019-01.csv") + f"""
+SELECT CAST(row_number() OVER (ORDER BY tpep_pickup_datetime ASC NULLS FIRST, line_no) AS INTEGER) AS position,
+       line_no, {', '.join(YELLOW.column_names)}
+FROM (SELECT * FROM good ORDER BY line_no LIMIT 100) h
+"""
+
+CSV_TO_JSON_TEXT_SQL = """
+WITH cleaned AS (
+    SELECT file_name, line_no, regexp_replace(regexp_replace(line, '^\\x{FEFF}', ''), '\\r$', '') AS clean
+    FROM raw_csv_lines WHERE regexp_full_match(file_name, '(yellow|green)_tripdata_[0-9]{4}-[0-9]{2}[.]csv')
+), headers AS (
+    SELECT file_name, MIN(clean) AS header FROM cleaned WHERE line_no = 1 GROUP BY file_name
+), s AS (
+    SELECT c.file_name, c.line_no,
+           list_transform(string_split(c.clean, ','), lambda f: regexp_replace(f, '^"(.*)"$', '\\1')) AS fields,
+           list_transform(string_split(h.header, ','), lambda f: regexp_replace(f, '^"(.*)"$', '\\1')) AS names
+    FROM cleaned c JOIN headers h USING (file_name)
+    WHERE c.clean <> '' AND c.clean <> h.header
+)
+SELECT file_name, line_no, CAST(to_json(map_from_entries(list_zip(names, fields))) AS VARCHAR) AS record
+FROM s WHERE len(fields) = len(names)
+"""
