@@ -574,3 +574,41 @@ WITH cleaned AS (
 SELECT file_name, line_no, CAST(to_json(map_from_entries(list_zip(names, fields))) AS VARCHAR) AS record
 FROM s WHERE len(fields) = len(names)
 """
+
+
+def _json_upsert_sql() -> str:
+    parts = []
+    for svc in (YELLOW, GREEN):
+        raw = ["VendorID", svc.pickup, svc.dropoff, "PULocationID", "DOLocationID", "fare_amount", "trip_distance"]
+        concat = " || ".join(f"coalesce(m['{c}'], '')" for c in raw)
+        key = f"md5(from_hex(regexp_replace(hex(encode({concat})), '(..)', '\\100', 'g')))"
+        cols = []
+        for name, kind in UNIFIED_COLUMNS:
+            src = {"pickup_datetime": svc.pickup, "dropoff_datetime": svc.dropoff}.get(name, name)
+            dk = {"bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}[kind]
+            if src not in svc.column_names:
+                e = f"CAST(NULL AS {dk})"
+            else:
+                e = _duck_lenient(f"m['{src}']", kind)
+            if name in MONEY_COLUMNS:
+                e = f"CAST(round(CAST({e} AS DECIMAL(38,10)), 2) AS DECIMAL(18,2))"
+            cols.append(f"{e} AS {name}")
+        parts.append(
+            f"""
+    SELECT unique_row_id, filename, '{svc.name}' AS service_type, * EXCLUDE (unique_row_id, filename, rn) FROM (
+        SELECT {key} AS unique_row_id, file_name AS filename, {', '.join(cols)},
+               row_number() OVER (PARTITION BY {key} ORDER BY file_name DESC, line_no DESC) AS rn
+        FROM recs WHERE starts_with(file_name, '{svc.name}_')
+    ) WHERE rn = 1"""
+        )
+    return (
+        CSV_TO_JSON_TEXT_SQL.replace(
+            "SELECT file_name, line_no, CAST(to_json(map_from_entries(list_zip(names, fields))) AS VARCHAR) AS record\nFROM s WHERE len(fields) = len(names)",
+            "SELECT file_name, line_no, map_from_entries(list_zip(names, fields)) AS m FROM s WHERE len(fields) = len(names)",
+        ).replace("WITH cleaned AS", "WITH recs AS (WITH cleaned AS", 1)
+        + ")"
+        + " UNION ALL ".join(parts)
+    )
+
+
+JSON_TRIP_UPSERT_LOAD_SQL = _json_upsert_sql()
