@@ -612,3 +612,53 @@ def _json_upsert_sql() -> str:
 
 
 JSON_TRIP_UPSERT_LOAD_SQL = _json_upsert_sql()
+
+
+def _csv_insert_sql() -> str:
+    parts = []
+    for svc in (YELLOW, GREEN):
+        cols = []
+        for name, kind in UNIFIED_COLUMNS:
+            src = {"pickup_datetime": svc.pickup, "dropoff_datetime": svc.dropoff}.get(name, name)
+            dk = {"bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}[kind]
+            e = f"CAST(NULL AS {dk})" if src not in svc.column_names else _duck_lenient(f"m['{src}']", kind)
+            cols.append(f"{e} AS {name}")
+        text = " || ".join(
+            [
+                "coalesce(CAST(VendorID AS VARCHAR), '')",
+                "coalesce(strftime(pickup_datetime, '%Y-%m-%dT%H:%M:%S'), '')",
+                "coalesce(strftime(dropoff_datetime, '%Y-%m-%dT%H:%M:%S'), '')",
+                "coalesce(CAST(PULocationID AS VARCHAR), '')",
+                "coalesce(CAST(DOLocationID AS VARCHAR), '')",
+                "coalesce(printf('%.2f', fare_amount), '')",
+                "coalesce(printf('%.2f', trip_distance), '')",
+            ]
+        )
+        key = f"md5(from_hex(regexp_replace(hex(encode({text})), '(..)', '\\100', 'g')))"
+        out = []
+        for name, _ in UNIFIED_COLUMNS:
+            if name in MONEY_COLUMNS or name == "trip_distance":
+                out.append(f"CAST(round(CAST({name} AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) AS {name}")
+            else:
+                out.append(name)
+        parts.append(
+            f"""
+    SELECT unique_row_id, filename, '{svc.name}' AS service_type, {', '.join(out)} FROM (
+        SELECT *, MIN(filename) OVER (PARTITION BY unique_row_id) AS first_file FROM (
+            SELECT {key} AS unique_row_id, * FROM (
+                SELECT file_name AS filename, {', '.join(cols)} FROM recs WHERE starts_with(file_name, '{svc.name}_')
+            ) t
+        ) k
+    ) WHERE filename = first_file"""
+        )
+    return (
+        CSV_TO_JSON_TEXT_SQL.replace(
+            "SELECT file_name, line_no, CAST(to_json(map_from_entries(list_zip(names, fields))) AS VARCHAR) AS record\nFROM s WHERE len(fields) = len(names)",
+            "SELECT file_name, line_no, map_from_entries(list_zip(names, fields)) AS m FROM s WHERE len(fields) = len(names)",
+        ).replace("WITH cleaned AS", "WITH recs AS (WITH cleaned AS", 1)
+        + ")"
+        + " UNION ALL ".join(parts)
+    )
+
+
+CSV_INSERT_ONLY_LOAD_SQL = _csv_insert_sql()
