@@ -541,3 +541,38 @@ UNION ALL SELECT 'int_trips_clean_and_enrich', 'intermediate', COUNT(*) FROM ({U
 UNION ALL SELECT 'fct_trips', 'marts', COUNT(*) FROM ({FACT_TRIPS_SQL}) f
 UNION ALL SELECT 'fct_monthly_zone_revenue', 'marts', COUNT(*) FROM ({MONTHLY_ZONE_REVENUE_SQL}) r
 """
+
+
+def _test_sql() -> str:
+    sources = {
+        "stg_green_tripdata": f"SELECT * FROM ({UNION_SERVICES_SQL}) u WHERE service_type = 'Green'",
+        "stg_yellow_tripdata": f"SELECT * FROM ({UNION_SERVICES_SQL}) u WHERE service_type = 'Yellow'",
+        "stg_taxi_zones": DIM_ZONES_SQL,
+        "dim_zones": DIM_ZONES_SQL,
+        "int_trips_clean_and_enrich": ENRICH_TRIPS_SQL,
+        "fct_trips": FACT_TRIPS_SQL,
+        "fct_monthly_zone_revenue": MONTHLY_ZONE_REVENUE_SQL,
+    }
+    parts = []
+    for c in data_test_suite():
+        src = sources.get(c.model, f"SELECT * FROM {c.model}")
+        cols = ", ".join(c.columns)
+        if c.kind == "not_null":
+            q = f"SELECT COUNT(*) FROM ({src}) m WHERE {c.columns[0]} IS NULL"
+        elif c.kind == "unique":
+            q = (
+                f"SELECT COUNT(*) FROM (SELECT {cols} FROM ({src}) m WHERE {c.columns[0]} IS NOT NULL "
+                f"GROUP BY {cols} HAVING COUNT(*) > 1) d"
+            )
+        elif c.kind == "accepted_values":
+            vals = ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in c.values)
+            q = f"SELECT COUNT(DISTINCT {cols}) FROM ({src}) m WHERE {cols} IS NOT NULL AND {cols} NOT IN ({vals})"
+        else:
+            q = f"SELECT COUNT(*) FROM (SELECT {cols} FROM ({src}) m GROUP BY {cols} HAVING COUNT(*) > 1) d"
+        parts.append(
+            f"SELECT '{c.model}' AS model, '{c.kind}' AS test, '{','.join(c.columns)}' AS columns, ({q}) AS failures"
+        )
+    return "SELECT *, failures = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) t"
+
+
+RUN_DATA_TESTS_SQL = _test_sql()
