@@ -29,7 +29,10 @@ def write_partitioned(
     over several tasks instead of sending it whole to one, and keeps each file
     sorted so Parquet statistics can skip row groups.
     """
-    ordered = df.repartitionByRange(F.col(partition_col), *[F.col(c) for c in cluster_by]).sortWithinPartitions(
+    # An explicit count (the session's shuffle partitions) keeps the writers parallel: left to
+    # adaptive coalescing, a small table collapses into one task that writes every folder in turn.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, F.col(partition_col), *[F.col(c) for c in cluster_by]).sortWithinPartitions(
         partition_col, *cluster_by
     )
     if observe is not None:
