@@ -95,3 +95,15 @@ def test_checks(spark):
     res = {(r.test, r.columns): r.failures for r in quality.run_checks(spark, {"t": df}, suite).collect()}
     assert res == {("not_null", "x"): 1, ("unique", "y"): 2, ("accepted_values", "x"): 1,
                    ("unique_combination_of_columns", "x,y"): 1}
+
+
+def test_suite_declares_55_tests():
+    from triplake.plans.models import data_test_suite
+
+    suite = data_test_suite()
+    assert len(suite) == 55
+    kinds = {}
+    for c in suite:
+        kinds[c.kind] = kinds.get(c.kind, 0) + 1
+    assert kinds == {"not_null": 35, "unique": 8, "accepted_values": 11, "unique_combination_of_columns": 1}
+    assert len({(c.model, c.kind, c.columns) for c in suite}) == 55
