@@ -285,8 +285,11 @@ def lake_view(df: DataFrame, svc: Service) -> DataFrame:
 
 def lake_analytics_view(spark: SparkSession, data_dir: str, service: str = "yellow") -> DataFrame:
     """The service's analytics view, created only when absent."""
+    import zlib
+
     svc = SERVICES[service]
-    name = f"{svc.name}_trips_analytics"
+    # One view per source folder, so views over different lakes never shadow each other.
+    name = f"{svc.name}_trips_analytics_{zlib.crc32(os.path.abspath(data_dir).encode()):08x}"
     if not spark.catalog.tableExists(name):
         lake_view(read_table(spark, data_dir, svc.table), svc).createTempView(name)
     return spark.table(name)
