@@ -255,17 +255,25 @@ def incremental_staging_merge(spark: SparkSession, data_dir: str, service: str =
     for name in names:
         staged = trips.stage_trips(lake.where(F.col("filename") == name), svc)
         fresh = trips.dedup_by_key(merge.newer_than(staged, "pickup_datetime", bound))
+        fresh = fresh.withColumn(WAREHOUSE_PARTITION, F.trunc("pickup_datetime", "month"))
         obs = Observation(f"bound_{name}")
-        merge.upsert_table(
-            spark,
-            table,
-            fresh.withColumn(WAREHOUSE_PARTITION, F.trunc("pickup_datetime", "month")),
-            ["service_type", *TRIP_KEY],
-            WAREHOUSE_PARTITION,
-            os.path.join(root, "_stage"),
-            null_safe=True,
-            observe=(obs, [F.max("pickup_datetime").alias("m")]),
-        )
+        if bound is None:
+            merge.upsert_table(
+                spark,
+                table,
+                fresh,
+                ["service_type", *TRIP_KEY],
+                WAREHOUSE_PARTITION,
+                os.path.join(root, "_stage"),
+                null_safe=True,
+                observe=(obs, [F.max("pickup_datetime").alias("m")]),
+            )
+        else:
+            # Every surviving row is picked up after every target row and the key holds the
+            # pickup time, so none can match: the upsert is an append.
+            fresh.observe(obs, F.max("pickup_datetime").alias("m")).write.mode("append").partitionBy(
+                WAREHOUSE_PARTITION
+            ).parquet(table)
         m = obs.get.get("m")
         if m is not None and (bound is None or m > bound):
             bound = m
