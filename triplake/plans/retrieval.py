@@ -68,3 +68,19 @@ def embed_release_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     chunks = read_table(spark, data_dir, "release_notes")
     return embed_chunks(chunks).select("doc_id", "source_url", "chunk_no", "embedding")
+
+RAG_CHAT_PROMPTS_SQL = f"""
+WITH r AS ({RETRIEVE_CONTEXT_SQL}),
+idx AS ({INDEX_DOCUMENTS_SQL}),
+ctx AS (
+    SELECT r.question_id, list(r.doc_id ORDER BY r.rank) AS docs, list(idx.body ORDER BY r.rank) AS bodies
+    FROM r JOIN idx USING (doc_id) GROUP BY r.question_id
+)
+SELECT q.question_id,
+       array_to_string(list_concat(
+           CASE WHEN q.system_message IS NOT NULL THEN [q.system_message] ELSE [] END,
+           CASE WHEN q.use_context AND ctx.docs IS NOT NULL THEN list_concat(['Context:'], ctx.bodies) ELSE [] END,
+           ['Question: ' || q.prompt]), chr(10) || chr(10)) AS prompt_text,
+       CASE WHEN q.use_context AND ctx.docs IS NOT NULL THEN ctx.docs ELSE CAST([] AS BIGINT[]) END AS context_docs
+FROM chat_questions q LEFT JOIN ctx USING (question_id)
+"""
