@@ -51,6 +51,22 @@ def with_partition(df: DataFrame, svc: Service) -> DataFrame:
     return df.withColumn(WAREHOUSE_PARTITION, F.trunc(F.col(svc.pickup), "month"))
 
 
+def target_keys_for(spark: SparkSession, table_path: str, source: DataFrame, svc: Service) -> DataFrame:
+    """The table's rows in the pickup months the source touches.
+
+    The row key includes the pickup time to the second, so rows with equal keys
+    share a pickup month: only those partitions of the table can hold a match, and
+    the rest is never scanned.
+    """
+    months = [r[0] for r in source.select(F.trunc(F.col(svc.pickup), "month")).distinct().collect()]
+    target = spark.read.parquet(table_path)
+    has_null = any(m is None for m in months)
+    cond = F.col(WAREHOUSE_PARTITION).isin([m for m in months if m is not None])
+    if has_null:
+        cond = cond | F.col(WAREHOUSE_PARTITION).isNull()
+    return target.where(cond)
+
+
 def load_month(
     spark: SparkSession,
     lake: DataFrame,
@@ -67,7 +83,7 @@ def load_month(
     """
     src = file_rows(lake, svc, [svc.file_name(year, month)])
     if merge_mode == "insert_only" and path_has_data(spark, table_path):
-        src = merge.insert_only(spark.read.parquet(table_path), src, "unique_row_id")
+        src = merge.insert_only(target_keys_for(spark, table_path, src, svc), src, "unique_row_id")
     elif merge_mode not in ("insert_only", "append"):
         raise ValueError("merge_mode must be insert_only or append")
     stage = table_path.rstrip("/") + f"_load_{year:04d}{month:02d}_{os.urandom(4).hex()}"
@@ -106,7 +122,7 @@ def backfill(
     files = [svc.file_name(y, m) for y, m in month_range(start, end)]
     cand = file_rows(lake, svc, files)
     if path_has_data(spark, table_path):
-        cand = merge.anti_join(cand, spark.read.parquet(table_path), ["unique_row_id"])
+        cand = merge.anti_join(cand, target_keys_for(spark, table_path, cand, svc), ["unique_row_id"])
     first = cand.groupBy("unique_row_id").agg(F.min("filename").alias("filename"))
     kept = cand.join(first, ["unique_row_id", "filename"], "inner").select(*cand.columns)
     with_partition(kept, svc).write.mode("append").partitionBy(WAREHOUSE_PARTITION).parquet(table_path)
@@ -179,7 +195,8 @@ def merge_insert_only(spark: SparkSession, data_dir: str, dedup_source: bool = F
     table = os.path.join(work_dir(spark, "warehouse"), "yellow_trips")
     year_rows = lambda y: keyed(lake.where(F.col("filename").startswith(f"yellow_tripdata_{y}-")), YELLOW)
     with_partition(year_rows(2019), YELLOW).write.mode("overwrite").partitionBy(WAREHOUSE_PARTITION).parquet(table)
-    new = merge.insert_only(spark.read.parquet(table), year_rows(2020), "unique_row_id", dedup_source)
+    source = year_rows(2020)
+    new = merge.insert_only(target_keys_for(spark, table, source, YELLOW), source, "unique_row_id", dedup_source)
     stage = table + "_insert"
     new.write.mode("overwrite").parquet(stage)
     with_partition(spark.read.parquet(stage), YELLOW).write.mode("append").partitionBy(WAREHOUSE_PARTITION).parquet(
