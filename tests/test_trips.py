@@ -107,3 +107,12 @@ def test_suite_declares_55_tests():
         kinds[c.kind] = kinds.get(c.kind, 0) + 1
     assert kinds == {"not_null": 35, "unique": 8, "accepted_values": 11, "unique_combination_of_columns": 1}
     assert len({(c.model, c.kind, c.columns) for c in suite}) == 55
+
+
+def test_rebuilding_without_full_refresh_keeps_counts(spark, tiny, scratch):
+    from triplake.plans.models import build_models
+
+    first, _ = build_models(spark, tiny, scratch, full_refresh=True)
+    second, frames = build_models(spark, tiny, scratch, full_refresh=False)
+    assert first == second
+    assert frames["fct_trips"].count() == first["fct_trips"]

@@ -80,6 +80,7 @@ def upsert_table(
     staging_root: str,
     null_safe: bool = False,
     observe: tuple | None = None,
+    cluster_by: list[str] | None = None,
 ) -> None:
     """Upsert ``source`` into the Parquet table at ``path``, partitioned by ``partition_col``.
 
@@ -104,6 +105,8 @@ def upsert_table(
     target = spark.read.parquet(path)
     affected = target.where(F.col(partition_col).isin(touched))
     merged = upsert(affected, src.select(*target.columns), keys, null_safe)
+    if cluster_by:
+        merged = merged.sortWithinPartitions(partition_col, *cluster_by)
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(stage)
     (
         spark.read.schema(target.schema).parquet(stage)

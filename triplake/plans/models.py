@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from triplake.functions.keys import surrogate_key
 from triplake.functions.times import minutes_between
-from triplake.operators import quality, trips
+from triplake.operators import merge, quality, trips
 from triplake.operators.reports import monthly_zone_revenue as zone_revenue
 from triplake.schemas import GREEN, SERVICES, STAGED_COLUMNS, STAGED_NAMES, SURVIVOR_ORDER, TRIP_KEY, YELLOW, Service
 from triplake.session import read_table, work_dir
-from triplake.sources.tables import partition_value, write_partitioned
+from triplake.sources.tables import partition_value, path_has_data, write_partitioned
 
 
 def lake(spark: SparkSession, data_dir: str, svc: Service) -> DataFrame:
@@ -188,19 +188,6 @@ def _write_counted(df: DataFrame, path: str, name: str, partition: tuple | None
     return int(obs.get["rows"])
 
 
-def merge_on_key(spark: SparkSession, target_path: str, source: DataFrame, key: str, staging_path: str) -> DataFrame:
-    """Rows of the target whose key the source lacks, plus every source row."""
-    from triplake.sources.tables import path_has_data
-
-    if not path_has_data(spark, target_path):
-        return source
-    target = spark.read.parquet(target_path)
-    keep = target.join(source.select(key).distinct(), key, "left_anti")
-    merged = keep.unionByName(source.select(*target.columns))
-    merged.write.mode("overwrite").parquet(staging_path)
-    return spark.read.parquet(staging_path)
-
-
 def build_models(
     spark: SparkSession, data_dir: str, root: str, full_refresh: bool = True, view_prefix: str = ""
 ) -> tuple[dict[str, int], dict[str, DataFrame]]:
@@ -229,13 +216,25 @@ def build_models(
     fct = trips.fact_trips(enrich, spark.read.parquet(paths["dim_zones"])).withColumn(
         "pickup_date", partition_value("pickup_datetime", "day")
     )
-    if not full_refresh:
-        fct = merge_on_key(spark, paths["fct_trips"], fct, "trip_id", os.path.join(root, "_merge", "fct_trips"))
-    counts["fct_trips"] = _write_counted(fct, paths["fct_trips"], "fct_trips", ("pickup_date", ("vendor_id",)))
-    counts["int_trips_clean_and_enrich"] = counts["fct_trips"] if full_refresh else None
+    if full_refresh or not path_has_data(spark, paths["fct_trips"]):
+        counts["fct_trips"] = _write_counted(fct, paths["fct_trips"], "fct_trips", ("pickup_date", ("vendor_id",)))
+        counts["int_trips_clean_and_enrich"] = counts["fct_trips"]
+    else:
+        # Merge on trip_id: trip_id holds the pickup time, so only the touched days are rewritten.
+        obs = Observation("int_trips_clean_and_enrich")
+        merge.upsert_table(
+            spark,
+            paths["fct_trips"],
+            fct,
+            ["trip_id"],
+            "pickup_date",
+            os.path.join(root, "_merge", "fct_trips"),
+            observe=(obs, [F.count(F.lit(1)).alias("rows")]),
+            cluster_by=["vendor_id"],
+        )
+        counts["int_trips_clean_and_enrich"] = int(obs.get["rows"])
+        counts["fct_trips"] = spark.read.parquet(paths["fct_trips"]).count()
     fact_df = spark.read.parquet(paths["fct_trips"]).drop("pickup_date")
-    if counts["int_trips_clean_and_enrich"] is None:
-        counts["int_trips_clean_and_enrich"] = counts["int_trips_unioned"]
     rev = zone_revenue(fact_df)
     counts["fct_monthly_zone_revenue"] = _write_counted(
         rev,
