@@ -84,39 +84,37 @@ def late_rows_by_file(trips: DataFrame) -> DataFrame:
 def duplicates_by_file(trips: DataFrame, all_cols: list[str], key_cols: list[str]) -> DataFrame:
     """Per source file: rows, distinct rows, repeated trip keys and keys seen in earlier files.
 
-    ``trips`` carries ``service_type`` and ``filename``. Every step is an
-    aggregate (partial combine first) or a join of per-key aggregates, so one key
-    with a huge number of copies never sits whole in one task.
+    ``trips`` carries ``service_type`` and ``filename``. The lake is shuffled once,
+    into one row per distinct (file, row) with its copy count; every other figure
+    is an aggregate of that much smaller table, so a trip copied many times never
+    sits whole in one task.
     """
-    rows = trips.groupBy("filename").agg(F.count(F.lit(1)).alias("rows"))
-    distinct_rows = (
-        trips.select("filename", *all_cols).distinct().groupBy("filename").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    cols = [c for c in all_cols if c not in ("service_type", "filename")]
+    distinct = trips.groupBy("service_type", "filename", *cols).agg(F.count(F.lit(1)).alias("n"))
+    per_file = distinct.groupBy("filename").agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
-    per_key = trips.groupBy("service_type", "filename", *key_cols).agg(F.count(F.lit(1)).alias("n"))
+    per_key = distinct.groupBy("service_type", "filename", *key_cols).agg(F.sum("n").alias("n"))
     repeated = (
         per_key.where(F.col("n") >= 2).groupBy("filename").agg(F.count(F.lit(1)).alias("repeated_keys"))
     )
     first_file = per_key.groupBy("service_type", *key_cols).agg(F.min("filename").alias("first_file"))
-    in_earlier = (
-        per_key.alias("a").join(
-            first_file.alias("b"),
-            [F.col("a.service_type") == F.col("b.service_type")]
-            + [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in key_cols],
-            "inner",
-        )
+    in_earlier = per_key.alias("a").join(
+        first_file.alias("b"),
+        [F.col("a.service_type") == F.col("b.service_type")]
+        + [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in key_cols],
+        "inner",
     )
     in_earlier = (
         in_earlier.where(F.col("a.filename") > F.col("b.first_file"))
         .groupBy(F.col("a.filename").alias("filename"))
         .agg(F.count(F.lit(1)).alias("keys_in_earlier_files"))
     )
-    out = rows.join(distinct_rows, "filename", "left").join(repeated, "filename", "left").join(
-        in_earlier, "filename", "left"
-    )
+    out = per_file.join(repeated, "filename", "left").join(in_earlier, "filename", "left")
     return out.select(
         "filename",
-        "rows",
-        F.coalesce("distinct_rows", F.lit(0)).cast("bigint").alias("distinct_rows"),
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("distinct_rows").cast("bigint").alias("distinct_rows"),
         F.coalesce("repeated_keys", F.lit(0)).cast("bigint").alias("repeated_keys"),
         F.coalesce("keys_in_earlier_files", F.lit(0)).cast("bigint").alias("keys_in_earlier_files"),
     )
