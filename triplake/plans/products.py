@@ -53,10 +53,21 @@ def read_products(feeds: DataFrame) -> DataFrame:
 
 
 def keep_fields(feeds: DataFrame, fields: list[str], default: str = "N/A") -> DataFrame:
-    """Chosen fields of every product as text: missing key gives ``default``, JSON null gives null."""
-    el = product_elements(feeds).withColumn("_m", F.from_json(F.col("product"), "map<string,string>"))
+    """Chosen fields of every product as text: missing key gives ``default``, JSON null gives null.
+
+    Strings give their text, numbers, objects and arrays their JSON text. Presence
+    comes from the object's key list, so a repeated key cannot fail the job.
+    """
+    schema = "struct<" + ", ".join(f"`{k}`: string" for k in fields) + ">"
+    el = product_elements(feeds).select(
+        "fetch_id",
+        "position",
+        F.json_object_keys(F.col("product")).alias("_keys"),
+        F.from_json(F.col("product"), schema).alias("_v"),
+    )
     cols = [
-        F.when(F.map_contains_key(F.col("_m"), k), F.col("_m")[k]).otherwise(F.lit(default)).alias(k) for k in fields
+        F.when(F.array_contains(F.col("_keys"), k), F.col(f"_v.`{k}`")).otherwise(F.lit(default)).alias(k)
+        for k in fields
     ]
     return el.select("fetch_id", "position", *cols)
 
@@ -74,13 +85,21 @@ def keep_json_fields(spark: SparkSession, data_dir: str, fields: tuple = ("brand
 def product_brand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average numeric price per exact brand text, highest first; kept fields written as JSON."""
     feeds = read_table(spark, data_dir, "product_feeds")
-    el = product_elements(feeds).withColumn("_m", F.from_json(F.col("product"), "map<string,string>"))
+    el = product_elements(feeds)
+    # Brand, price text and numeric price from the same element row (a fetch stored twice
+    # repeats its elements, so joining kept fields back by position would multiply them).
     kept = el.select(
         "fetch_id",
         "position",
-        F.when(F.map_contains_key("_m", "brand"), F.col("_m")["brand"]).otherwise(F.lit("N/A")).alias("brand"),
-        F.when(F.map_contains_key("_m", "price"), F.col("_m")["price"]).otherwise(F.lit("N/A")).alias("price"),
+        F.json_object_keys(F.col("product")).alias("_keys"),
+        F.from_json(F.col("product"), "struct<brand: string, price: string>").alias("_v"),
         json_number(F.parse_json(F.col("product")), "price").alias("price_value"),
+    ).select(
+        "fetch_id",
+        "position",
+        F.when(F.array_contains("_keys", "brand"), F.col("_v.brand")).otherwise(F.lit("N/A")).alias("brand"),
+        F.when(F.array_contains("_keys", "price"), F.col("_v.price")).otherwise(F.lit("N/A")).alias("price"),
+        "price_value",
     )
     path = os.path.join(work_dir(spark, "products"), "kept_fields")
     kept.write.mode("overwrite").json(path)
