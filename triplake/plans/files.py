@@ -331,9 +331,10 @@ def file_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     for svc in (YELLOW, GREEN):
         path = os.path.join(root, svc.name)
         src = read_table(spark, data_dir, svc.table)
-        # Range partitioning on the file name keeps each source file's rows together without
-        # sending a very large file to a single task.
-        src.repartitionByRange("filename").write.mode("overwrite").partitionBy("filename").parquet(path)
+        # Range partitioning on (file name, row hash) keeps each source file's rows in few tasks,
+        # and splits a very large file over several tasks instead of one.
+        spread = F.xxhash64(*[F.col(c) for c in src.columns])
+        src.repartitionByRange(F.col("filename"), spread).write.mode("overwrite").partitionBy("filename").parquet(path)
         back = spark.read.parquet(path).select("filename", "_metadata.file_path", "_metadata.file_size")
         per_file = back.groupBy("filename", "file_path").agg(
             F.count(F.lit(1)).alias("rows"), F.max("file_size").alias("file_size")
