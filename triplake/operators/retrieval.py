@@ -84,7 +84,7 @@ def top_k_cosine(
         qb.groupBy("qb", "db")
         .cogroup(db.groupBy("qb", "db"))
         .applyInPandas(
-            lambda a, b: score(a, b), "question_id bigint, doc_id bigint, similarity double"
+            score, "question_id bigint, doc_id bigint, similarity double"
         )
     )
     w = Window.partitionBy("question_id").orderBy(F.col("similarity").desc(), F.col("doc_id").asc())

@@ -179,6 +179,7 @@ MODEL_LAYERS = {
 
 
 def _write_counted(df: DataFrame, path: str, name: str, partition: tuple | None = None) -> int:
+    """Write a model (partitioned and clustered when asked) and return its row count, observed on the way."""
     obs = Observation(name)
     if partition is None:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
