@@ -43,23 +43,41 @@ def land_files(spark: SparkSession, lines: DataFrame, lake_root: str) -> DataFra
     """Land each trip file as typed Parquet under service/year/month; return each file's status.
 
     A file with any bad line lands nothing; a landed file replaces only its own
-    month folder. Each service's files are parsed in one scan.
+    month folder. Each service's text is parsed once: the typed lines go to a
+    staging folder, the file statuses are aggregated from its flag columns, and
+    the lines of landed files are copied into the lake.
     """
     statuses = []
     for svc in (YELLOW, GREEN):
-        p = parsed_lines(lines, svc)
-        status = p.groupBy("file_name", "service", "year", "month").agg(
-            F.count(F.when(~F.col("skip"), 1)).alias("data_lines"),
+        stage = os.path.join(lake_root, "_stage", svc.name)
+        p = parsed_lines(lines, svc).where(~F.col("skip"))
+        p.select(*svc.column_names, "file_name", "line_no", "bad", "year", "month").write.mode("overwrite").parquet(stage)
+        staged = spark.read.parquet(stage)
+        counts = staged.groupBy("file_name").agg(
+            F.count(F.lit(1)).alias("data_lines"),
             F.count(F.when(F.col("bad"), 1)).alias("bad_lines"),
             F.min(F.when(F.col("bad"), F.col("line_no"))).alias("first_bad_line"),
         )
+        # Every file with a header has a status, also one whose lines were all skipped.
+        names = csvl.trip_file_lines(lines.where(F.col("line_no") == 1), [svc.name]).select(
+            "file_name", "service", "year", "month"
+        ).distinct()
+        status = names.join(counts, "file_name", "left").select(
+            "file_name",
+            "service",
+            "year",
+            "month",
+            F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
+            F.coalesce("bad_lines", F.lit(0)).alias("bad_lines"),
+            "first_bad_line",
+        )
         status = status.withColumn(
             "status", F.when(F.col("bad_lines") == 0, F.lit("landed")).otherwise(F.lit("failed"))
         )
         status.write.mode("overwrite").parquet(os.path.join(lake_root, "_status", svc.name))
         status = spark.read.parquet(os.path.join(lake_root, "_status", svc.name))
         landed = status.where(F.col("status") == "landed").select("file_name")
-        rows = p.where(~F.col("skip")).join(broadcast_if_small(landed), "file_name", "left_semi")
+        rows = staged.join(broadcast_if_small(landed), "file_name", "left_semi")
         write_lake(
             rows.select(*svc.column_names, F.col("file_name").alias("filename"), "year", "month"), lake_root, svc
         )
