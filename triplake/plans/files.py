@@ -134,8 +134,12 @@ def external_csv_positional(spark: SparkSession, data_dir: str, service: str = "
     hdr = csvl.data_lines(csvl.with_headers(csvl.trip_file_lines(_lines(spark, data_dir), [svc.name])))
     typed = csvl.bind_typed(hdr, list(svc.columns), by="position")
     typed = typed.withColumn("bad", (F.size("fields") < len(svc.columns)) | F.col("bad_value"))
-    bad_files = typed.groupBy("file_name").agg(F.max(F.col("bad").cast("int")).alias("b")).where("b = 1")
-    good = typed.join(broadcast_if_small(bad_files.select("file_name")), "file_name", "left_anti")
+    # Parse once into staging; the bad-file list and the rows both read the typed copy.
+    stage = os.path.join(work_dir(spark, "external_csv"), svc.name)
+    typed.select("file_name", *svc.column_names, "bad").write.mode("overwrite").parquet(stage)
+    staged = spark.read.parquet(stage)
+    bad_files = staged.where(F.col("bad")).select("file_name").distinct()
+    good = staged.join(broadcast_if_small(bad_files), "file_name", "left_anti")
     return good.select("file_name", *svc.column_names)
 
 
