@@ -77,3 +77,17 @@ def test_upsert_table_rewrites_only_touched_partitions(spark, scratch):
     merge.upsert_table(spark, path, s, ["k"], "p", f"{scratch}/stage")
     got = sorted((r.k, r.v, r.p) for r in spark.read.parquet(path).collect())
     assert got == [("a", 2, "2019-01"), ("b", 1, "2019-02"), ("c", 2, "2019-01")]
+
+
+def test_pending_files_lists_only_missing_months(spark, scratch):
+    from triplake.plans.loads import pending_month_files
+
+    for svc, files in (("yellow", ["yellow_tripdata_2019-01.csv", "yellow_tripdata_2019-03.csv"]),
+                       ("green", ["green_tripdata_2019-02.csv"])):
+        spark.createDataFrame([(f,) for f in files], "filename string").write.parquet(f"{scratch}/{svc}_trips.parquet")
+    got = sorted(tuple(r) for r in pending_month_files(spark, scratch, ("green", "yellow"), "2019-01", "2019-03").collect())
+    assert got == [
+        ("green", 2019, 1, "green_tripdata_2019-01.csv"),
+        ("green", 2019, 3, "green_tripdata_2019-03.csv"),
+        ("yellow", 2019, 2, "yellow_tripdata_2019-02.csv"),
+    ]
