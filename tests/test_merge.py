@@ -91,3 +91,12 @@ def test_pending_files_lists_only_missing_months(spark, scratch):
         ("green", 2019, 3, "green_tripdata_2019-03.csv"),
         ("yellow", 2019, 2, "yellow_tripdata_2019-02.csv"),
     ]
+
+
+def test_newer_than_is_strict_with_lookback(spark):
+    t0 = dt.datetime(2019, 1, 1, 10, 0, 0)
+    df = spark.createDataFrame([(t0,), (t0 + dt.timedelta(seconds=1),), (t0 - dt.timedelta(seconds=30),)], "p timestamp_ntz")
+    assert merge.newer_than(df, "p", None).count() == 3  # empty target keeps everything
+    assert [r.p for r in merge.newer_than(df, "p", t0).collect()] == [t0 + dt.timedelta(seconds=1)]  # equal is dropped
+    assert merge.newer_than(df, "p", t0, lookback_seconds=60).count() == 3
+    assert merge.newer_than(df, "p", dt.datetime(2041, 1, 1)).count() == 0  # a far-future bound blocks all
