@@ -116,3 +116,14 @@ def test_rebuilding_without_full_refresh_keeps_counts(spark, tiny, scratch):
     second, frames = build_models(spark, tiny, scratch, full_refresh=False)
     assert first == second
     assert frames["fct_trips"].count() == first["fct_trips"]
+
+
+def test_head_then_sort_is_not_the_earliest_rows(spark):
+    from triplake.operators.preview import head_sorted, preview
+
+    rows = [(1, T1), (2, T0), (3, T1 + dt.timedelta(hours=1)), (4, T0 - dt.timedelta(days=1))]
+    df = spark.createDataFrame(rows, "line_no bigint, pickup timestamp_ntz")
+    got = [(r.position, r.line_no) for r in head_sorted(df, 3, "line_no", "pickup").collect()]
+    assert sorted(got) == [(1, 2), (2, 1), (3, 3)]  # line 4, the earliest trip, arrives too late
+    top = [(r.position, r.line_no) for r in preview(df, 2, ["pickup"]).collect()]
+    assert sorted(top) == [(1, 4), (2, 2)]
