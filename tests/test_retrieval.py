@@ -47,3 +47,20 @@ def test_index_keeps_latest_usable_chunk(spark):
     df = spark.createDataFrame(rows, "doc_id bigint, source_url string, body string, fetched_at timestamp_ntz, embedding array<float>")
     got = sorted((r.doc_id, r.source_url) for r in build_index(df).collect())
     assert got == [(2, "u1"), (6, "u4")]
+
+
+def test_prompt_parts_and_optional_context(spark):
+    from triplake.operators.retrieval import build_prompts
+
+    # Made-up questions and chunks for the test.
+    qs = spark.createDataFrame(
+        [(1, "Be brief.", "  WHAT CHANGED?  ", True), (2, None, "Any fixes?", True), (3, None, "Hi", False)],
+        "question_id bigint, system_message string, prompt string, use_context boolean",
+    )
+    ctx = spark.createDataFrame([(1, 2, 20), (1, 1, 10), (3, 1, 10)], "question_id bigint, rank int, doc_id bigint")
+    idx = spark.createDataFrame([(10, "first body"), (20, "second body")], "doc_id bigint, body string")
+    got = {r.question_id: r for r in build_prompts(qs, ctx, idx).collect()}
+    assert got[1].prompt_text == "Be brief.\n\nContext:\n\nfirst body\n\nsecond body\n\nQuestion:   WHAT CHANGED?  "
+    assert got[1].context_docs == [10, 20]
+    assert got[2].prompt_text == "Question: Any fixes?" and got[2].context_docs == []
+    assert got[3].prompt_text == "Question: Hi" and got[3].context_docs == []
