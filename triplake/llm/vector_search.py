@@ -20,6 +20,7 @@ from triplake.llm.tables import staged
 
 CENTROIDS = 256
 SAMPLE = 10_000  # vectors that the centroids are fitted on
+LEAST_PROBED = 100
 QUERY_BLOCK, VECTOR_BLOCK = 512, 4096
 
 
@@ -73,8 +74,8 @@ def nearest_neighbours(vectors: DataFrame, query_step: int = 100, k: int = 10, p
     """The ``k`` nearest other vectors of every vector whose id is divisible by ``query_step``.
 
     Nearness is the Euclidean distance in double precision; ties go to the smaller id. Each query
-    reranks at least ``probe_share`` of the vectors, or all if they are no more than the fitting
-    sample. Returns ``query_id``, ``rank`` (from 1), the neighbour's id and ``score``. Rows without
+    reranks at least ``probe_share`` of the vectors, and no fewer than ``LEAST_PROBED`` for each
+    neighbour asked for. Returns ``query_id``, ``rank`` (from 1), the neighbour's id and ``score``. Rows without
     an id, and vectors that are null, empty, all zero, of another length than most, or hold a null
     or non-finite number take no part. A repeated id counts once, with its least vector. Other
     columns are ignored.
@@ -109,7 +110,7 @@ def nearest_neighbours(vectors: DataFrame, query_step: int = 100, k: int = 10, p
     for one, two, n in indexed.groupBy("cell_1", "cell_2").count().collect():  # no more rows than pairs of centroids
         counts[one, two] = n
     total = int(counts.sum())
-    wanted = max(min(total, SAMPLE), int(np.ceil(total * probe_share)))
+    wanted = max(LEAST_PROBED * k, int(np.ceil(total * probe_share)))
 
     def to_radius(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
