@@ -26,6 +26,8 @@ REGISTERS = BANDS * BAND_ROWS
 SCALE = 1.001  # ratio of neighbouring register values
 # Candidates whose most likely similarity lies this far below the threshold (six standard deviations) are dropped.
 SLACK = 0.2
+# Buckets are compared in blocks of about this many shingles, in products of this many columns.
+BLOCK, COLUMNS = 200_000, 4096
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -109,12 +111,39 @@ def _confirm(words: int, percent: int):
     return run
 
 
-def _unshared(words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, s in enumerate(shingle_sets(batch.column(1), words)):
-                ids = pa.array(np.full(len(s), batch.column(0)[i].as_py()), pa.int64())
-                yield pa.record_batch([ids, pa.array(s.view(np.int64))], ["id", "shingle"])
+def similar_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Index pairs (i < j) of sets that are at least ``percent`` % similar, by blocked products."""
+    sizes = np.array([len(s) for s in sets])
+    owner, values = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+    _, place, counts = np.unique(values, return_inverse=True, return_counts=True)
+    shared = counts[place] > 1  # what only one set holds is in no intersection
+    order = np.cumsum(counts > 1) - 1
+    owner, column = owner[shared], order[place[shared]]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int((counts > 1).sum()), COLUMNS):
+        now = (column >= first) & (column < first + COLUMNS)
+        block = np.zeros((len(sets), COLUMNS), np.float32)
+        block[owner[now], column[now] - first] = 1
+        both += block @ block.T
+    linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
+    return np.argwhere(np.triu(linked, 1))
+
+
+def _merging_links(words: int, percent: int):
+    """From the texts of one block: links that join different components, one for each merger."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        component = rows["component"].to_numpy()
+        pairs = component[similar_pairs(list(shingle_sets(rows["text"], words)), percent)].reshape(-1, 2)
+        pairs = np.unique(np.sort(pairs[pairs[:, 0] != pairs[:, 1]], axis=1), axis=0)
+        group = {c: c for c in pairs.ravel().tolist()}
+        out = []
+        for a, b in pairs.tolist():
+            if group[a] != group[b]:
+                out.append((a, b))
+                old, new = group[a], group[b]
+                group = {c: new if g == old else g for c, g in group.items()}
+        return pa.table({"a": pa.array([x for x, _ in out], pa.int64()), "b": pa.array([x for _, x in out], pa.int64())})
 
     return run
 
@@ -129,9 +158,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     occurs. Other columns are ignored.
 
     No pair of a group of copies is written out: equal sets are one node, each bucket of equal
-    bands is compared with its smallest member, and only documents that this leaves in different
-    components are compared further. Of those, pairs whose unshared shingles alone rule out the
-    threshold are skipped.
+    bands is compared with its smallest member, and where that leaves several components, only links
+    that join two of them are looked for and reported.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = staged(docs.mapInArrow(_sketch(words), "id long, n_shingles long, sum_1 long, sum_2 long, registers binary"), "sketches")
@@ -164,29 +192,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     links = staged(confirmed(members.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()), "leader-links")
     groups = connected_components(links)
 
-    # Buckets that still span several components can hide links between their other members.
+    # Buckets that still span several components can hide links between their other members. Their
+    # texts are compared in blocks of bounded size; each pair of a bucket's blocks is a task's work.
     placed = members.where("members > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    spread = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    open_members = staged(placed.join(spread.select("band"), "band", "left_semi").select("band", "node", "component", "leader"), "open-members")
-    open_nodes = open_members.select("node").distinct()
-    shingles = texts.join(open_nodes, "node", "left_semi").mapInArrow(_unshared(words), "id long, shingle long")
-    alone = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("alone"))
-    open_sizes = open_nodes.join(nodes.select("node", "n_shingles"), "node").join(alone, "node", "left").na.fill(0, ["alone"])
-    open_sizes = open_sizes.where(f"100 * (n_shingles - alone) >= {percent} * n_shingles")
-    open_members = staged(open_members.join(open_sizes, "node"), "open-members")
-    main = open_members.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(F.max_by("component", "n").alias("main"))
-    one = open_members.join(main, "band").where("component != main").select("band", *[F.col(c).alias(f"{c}_1") for c in ("node", "component", "n_shingles", "alone")])
-    two = open_members.select("band", "leader", *[F.col(c).alias(f"{c}_2") for c in ("node", "component", "n_shingles", "alone")])
-    common = F.least(F.expr("n_shingles_1 - alone_1"), F.expr("n_shingles_2 - alone_2"))
-    rest = one.join(
-        two,
-        (one.band == two.band)
-        & (F.col("component_1") != F.col("component_2"))
-        & (F.col("node_1") != F.col("leader"))
-        & (F.col("node_2") != F.col("leader"))
-        & (100 * common >= percent * (common + F.col("alone_1") + F.col("alone_2"))),
-    ).select(F.least("node_1", "node_2").alias("a"), F.greatest("node_1", "node_2").alias("b")).distinct()
-    more = staged(confirmed(rest), "further-links")
+    placed = placed.join(nodes.select("node", "n_shingles"), "node")
+    spread = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
+    spread = placed.select("band", "node", "component").join(spread.where("least < most"), "band")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    spread = spread.withColumn("block", block).withColumn("other", other)
+    spread = spread.select("band", "node", "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+    more = spread.join(texts, "node").groupBy("band", "one", "two").applyInArrow(_merging_links(words, percent), "a long, b long")
+    more = staged(more.distinct(), "further-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
