@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from triplake.functions.text import ISO_TIME_FORMAT, TIME_FORMAT, text_of
+from triplake.functions.text import ISO_TIME_FORMAT, TIME_FORMAT, text_of, time_text, two_decimals
 
 # Key fields in order, with their kinds: (harmonised column name, kind).
 FIVE_FIELDS = [
@@ -70,9 +70,9 @@ def surrogate_key(fields=TRIP_ID_FIELDS) -> Column:
         if k in ("int", "bigint"):
             s = F.col(c).cast("string")
         elif k == "double":
-            s = F.format_string("%.2f", F.col(c))
+            s = two_decimals(F.col(c))
         elif k == "timestamp_ntz":
-            s = F.date_format(F.col(c), TIME_FORMAT)
+            s = time_text(F.col(c))
         else:
             s = F.col(c)
         parts.append(F.coalesce(s, F.lit(SURROGATE_NULL)))

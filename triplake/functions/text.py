@@ -22,15 +22,26 @@ TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 NULL_TOKENS = ["", "NA", "N/A"]
 
 
+def two_decimals(c: Column) -> Column:
+    """A double with two decimals; null stays null (``format_string`` alone would print it)."""
+    return F.when(c.isNotNull(), F.format_string("%.2f", c))
+
+
+def time_text(c: Column, time_format: str = TIME_FORMAT) -> Column:
+    """A zone-less time to the second, as it stands: ``date_format`` would move it across clock changes."""
+    text = F.substring(c.cast("string"), 1, 19)
+    return F.replace(text, F.lit(" "), F.lit("T")) if time_format == ISO_TIME_FORMAT else text
+
+
 def text_of(c: Column, kind: str, time_format: str = TIME_FORMAT) -> Column:
     """Fixed text form of a value: integers in decimal, doubles with two decimals,
     times by ``time_format``, null as the empty string."""
     if kind in ("bigint", "int"):
         s = c.cast("string")
     elif kind == "double":
-        s = F.format_string("%.2f", c)
+        s = two_decimals(c)
     elif kind == "timestamp_ntz":
-        s = F.date_format(c, time_format)
+        s = time_text(c, time_format)
     else:
         s = c.cast("string")
     return F.coalesce(s, F.lit(""))

@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
+def _minute_of_epoch(ts: Column) -> Column:
+    """Whole minutes since 1970 on the wall clock; built from fields, so no zone's clock changes count."""
+    days = F.datediff(ts, F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 1440 + F.hour(ts) * 60 + F.minute(ts)
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Minute boundaries crossed from ``start`` to ``end``; negative when end is first."""
-    return F.timestamp_diff(
-        "MINUTE", F.date_trunc("minute", start), F.date_trunc("minute", end)
-    ).cast("bigint")
+    return _minute_of_epoch(end) - _minute_of_epoch(start)
 
 
 def epoch_millis(ts: Column) -> Column:
     """Milliseconds since the epoch of a zone-less time read as UTC (floor for sub-ms)."""
-    us = F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), ts)
-    return F.floor(us / F.lit(1000)).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return _minute_of_epoch(ts) * 60_000 + F.floor(seconds * 1000).cast("bigint")
 
 
 def from_epoch_millis(ms: Column) -> Column:

@@ -103,7 +103,9 @@ def upsert_table(
     if not touched:
         return
     target = spark.read.parquet(path)
-    affected = target.where(F.col(partition_col).isin(touched))
+    same = F.col(partition_col).isin([v for v in touched if v is not None])
+    # The null partition is a partition too: rewriting it without its stored rows would drop them.
+    affected = target.where(same | F.col(partition_col).isNull() if None in touched else same)
     merged = upsert(affected, src.select(*target.columns), keys, null_safe)
     if cluster_by:
         merged = merged.sortWithinPartitions(partition_col, *cluster_by)

@@ -22,7 +22,7 @@ def revenue_by_location(trips: DataFrame) -> DataFrame:
     """
     return trips.groupBy(
         F.col("PULocationID").alias("revenue_zone"),
-        F.date_trunc("month", F.col("pickup_datetime")).alias("revenue_month"),
+        F.trunc(F.col("pickup_datetime"), "month").cast("timestamp_ntz").alias("revenue_month"),
         F.col("service_type"),
     ).agg(
         *[F.sum(src).alias(out) for src, out in LOCATION_REVENUE_SUMS],

@@ -8,6 +8,7 @@ backfill does a whole range in one scan, keeping each key's earliest file.
 from __future__ import annotations
 
 import os
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -145,8 +146,11 @@ def load_month_merge(
     lake = read_table(spark, data_dir, svc.table)
     table = os.path.join(work_dir(spark, "warehouse"), svc.table)
     prev = (year, month - 1) if month > 1 else (year - 1, 12)
-    if prev >= (2019, 1):
-        backfill(spark, lake, table, svc, "2019-01", f"{prev[0]:04d}-{prev[1]:02d}")
+    # File names sort by month, so the least one is the lake's earliest file.
+    earliest = lake.where(F.col("filename") < svc.file_name(year, month)).agg(F.min("filename")).first()[0]
+    if earliest is not None:
+        start = re.search(r"[0-9]{4}-[0-9]{2}", earliest)[0]
+        backfill(spark, lake, table, svc, start, f"{prev[0]:04d}-{prev[1]:02d}")
     inserted = load_month(spark, lake, table, svc, year, month, merge_mode)
     return to_output(inserted, svc)
 
@@ -184,9 +188,9 @@ def pending_month_files(
     )
     loaded = reduce(
         lambda a, b: a.unionByName(b),
-        [read_table(spark, data_dir, SERVICES[s].table).select(F.col("filename").alias("file_name")) for s in services],
+        [read_table(spark, data_dir, SERVICES[s].table).select(F.lit(s).alias("service"), F.col("filename").alias("file_name")) for s in services],
     ).distinct()
-    return grid.join(loaded, "file_name", "left_anti").select("service", "year", "month", "file_name")
+    return grid.join(loaded, ["service", "file_name"], "left_anti").select("service", "year", "month", "file_name")
 
 
 def merge_insert_only(spark: SparkSession, data_dir: str, dedup_source: bool = False) -> DataFrame:
