@@ -21,6 +21,7 @@ PER_CLASS = 4000  # labelled documents of either class that are learned from
 BITS = 20
 SELECTED = 2000
 FACTORS = 4
+LIFT = 3  # times as common in one class as in the other
 STEMS = (4, 5)  # bytes of a word's beginning
 _LETTERS = byte_class(bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(128, 256)))
 
@@ -53,7 +54,9 @@ class ToxicityModel:
         share = [(n + 0.5) / (s + 1) for n, s in zip(counts, sizes, strict=True)]
         spread = np.sqrt(sum(p * (1 - np.minimum(p, 0.999)) / s for p, s in zip(share, sizes, strict=True)))
         telling = np.abs(share[1] - share[0]) / spread * (counts[0] + counts[1] >= 3)
-        chosen = np.argsort(-telling, kind="stable")[:SELECTED]
+        # Terms that differ by chance, or by little, would only teach the machine its sample.
+        telling[(telling < 2) | (np.abs(np.log(share[1] / share[0])) < np.log(LIFT))] = 0
+        chosen = np.argsort(-telling, kind="stable")[: min(SELECTED, int((telling > 0).sum()))]
         self.place = np.zeros(1 << BITS, np.int32)  # 0: not used
         self.place[chosen] = np.arange(1, len(chosen) + 1)
         rng = np.random.default_rng(0)
