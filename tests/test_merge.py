@@ -1,4 +1,5 @@
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from triplake.operators import merge
 from triplake.plans.loads import backfill, load_month
 from triplake.schemas import YELLOW
+from triplake.sources.tables import write_partitioned
 
 YDDL = ", ".join(f"{n} {t}" for n, t in YELLOW.columns) + ", filename string"
 
@@ -100,3 +102,34 @@ def test_newer_than_is_strict_with_lookback(spark):
     assert [r.p for r in merge.newer_than(df, "p", t0).collect()] == [t0 + dt.timedelta(seconds=1)]  # equal is dropped
     assert merge.newer_than(df, "p", t0, lookback_seconds=60).count() == 3
     assert merge.newer_than(df, "p", dt.datetime(2041, 1, 1)).count() == 0  # a far-future bound blocks all
+
+
+def test_upsert_stopped_while_replacing_partitions_is_finished_later(spark, scratch, monkeypatch):
+    path, stage = f"{scratch}/t", f"{scratch}/stage"
+    schema = "k string, v int, p string"
+    merge.upsert_table(spark, path, spark.createDataFrame([("a", 1, "x"), ("b", 1, "x"), ("c", 1, None)], schema), ["k"], "p", stage)
+
+    def lost(*args):
+        raise RuntimeError("executor lost")
+
+    with monkeypatch.context() as m:
+        m.setattr(merge, "_replace_partitions", lost)
+        with pytest.raises(RuntimeError):
+            merge.upsert_table(spark, path, spark.createDataFrame([("a", 2, "x")], schema), ["k"], "p", stage)
+    # As after a crash between removing the old files and moving in the new ones.
+    shutil.rmtree(f"{path}/p=x")
+    merge.upsert_table(spark, path, spark.createDataFrame([("d", 3, None)], schema), ["k"], "p", stage)
+    got = sorted((r.k, r.v, r.p) for r in spark.read.parquet(path).collect())
+    assert got == [("a", 2, "x"), ("b", 1, "x"), ("c", 1, None), ("d", 3, None)]
+
+
+def test_partitioned_writer_replaces_the_table_and_bounds_its_files(spark, scratch):
+    path = f"{scratch}/t"
+    rows = spark.range(6000).selectExpr("id", "1 AS vendor", "if(id < 5000, 0, id % 20) AS p")
+    write_partitioned(rows.withColumn("p", F.lit(99)), path, "p", ["vendor"])
+    write_partitioned(rows, path, "p", ["vendor"])
+    back = spark.read.parquet(path)
+    assert back.count() == 6000 and back.where("p = 99").count() == 0
+    files = back.select("p", F.input_file_name().alias("f")).distinct()
+    assert files.count() <= 20 + 8  # partition values plus writing tasks
+    assert files.where("p = 0").count() > 1  # the hot value is split

@@ -14,6 +14,7 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 # Accepted text shapes.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"  # digits, optionally an integral decimal such as 1.0
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"  # plain decimal number, no exponent
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -87,3 +88,18 @@ def lenient(c: Column, kind: str, null_tokens: list[str] | None = None) -> Colum
 def money(c: Column, precision: int = 18, scale: int = 2) -> Column:
     """Double to decimal, rounded half away from zero."""
     return F.round(c.cast(f"decimal(38,10)"), scale).cast(f"decimal({precision},{scale})")
+
+
+def is_whole_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value; JSON parsing alone ignores what follows the first.
+
+    The text is parsed as the first of two array elements, the second being its own
+    hash: anything before or after the value breaks the array or changes its size.
+    """
+    seal = F.md5(text)
+    pair = F.from_json(
+        F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')),
+        "array<string>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == seal), F.lit(False))

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.session import create_marker, drop_own_folder, list_dirs, path_exists
 from triplake.sources.tables import path_has_data
 
 
@@ -21,16 +22,6 @@ class DuplicateKeyError(ValueError):
     """A merge source holds two different rows under one key."""
 
 
-def key_condition(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool) -> Column:
-    conds = [
-        (left[k].eqNullSafe(right[k]) if null_safe else left[k] == right[k]) for k in keys
-    ]
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
-
-
 def anti_join(df: DataFrame, keys_df: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
     """Rows of ``df`` whose key is not among ``keys_df``'s keys (null keys never match unless null-safe)."""
     k = keys_df.select(*keys).distinct()
@@ -84,35 +75,67 @@ def upsert_table(
 ) -> None:
     """Upsert ``source`` into the Parquet table at ``path``, partitioned by ``partition_col``.
 
-    Only the partitions the source touches are read, merged into a staging folder
-    and then swapped in with a dynamic partition overwrite; the rest of the table
-    is never rewritten. Assumes one writer at a time.
+    Only the partitions the source touches are read and rewritten. Their merged
+    rows are first written whole below ``staging_root`` (a folder of this table
+    alone) and marked ready; only then are the table's partitions replaced. If the
+    job dies while replacing them, the next upsert, or ``finish_upsert``, completes
+    the work from the staged rows. Assumes one writer at a time.
     """
-    src = source
+    finish_upsert(spark, path, partition_col, staging_root)
+    run = os.urandom(6).hex()
+    incoming, merged_path = (os.path.join(staging_root, f"{kind}-{run}") for kind in ("incoming", "merged"))
     if observe is not None:
         obs, exprs = observe
-        src = src.observe(obs, *exprs)
-    if not path_has_data(spark, path):
-        src.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-        return
-    stage = os.path.join(staging_root, f"stage-{os.urandom(6).hex()}")
-    src.write.mode("overwrite").parquet(stage + "-src")
-    src = spark.read.schema(source.schema).parquet(stage + "-src")
-    # Partition values are few (months), so they come back to the driver as a list.
+        source = source.observe(obs, *exprs)
+    source.write.parquet(incoming)
+    src = spark.read.schema(source.schema).parquet(incoming)
+    # Partition values are few (days or months), so they come back to the driver as a list.
     touched = [r[0] for r in src.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    target = spark.read.parquet(path)
-    same = F.col(partition_col).isin([v for v in touched if v is not None])
-    # The null partition is a partition too: rewriting it without its stored rows would drop them.
-    affected = target.where(same | F.col(partition_col).isNull() if None in touched else same)
-    merged = upsert(affected, src.select(*target.columns), keys, null_safe)
-    if cluster_by:
-        merged = merged.sortWithinPartitions(partition_col, *cluster_by)
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(stage)
+    if not path_has_data(spark, path):
+        merged = src
+    else:
+        target = spark.read.parquet(path)
+        same = F.col(partition_col).isin([v for v in touched if v is not None])
+        # The null partition is a partition too: rewriting it without its stored rows would drop them.
+        affected = target.where(same | F.col(partition_col).isNull() if None in touched else same)
+        merged = upsert(affected, src.select(*target.columns), keys, null_safe)
+    if touched:
+        merged.write.parquet(merged_path)
+        create_marker(spark, os.path.join(merged_path, READY))
+        _replace_partitions(spark, merged_path, path, partition_col, cluster_by or keys)
+        drop_own_folder(spark, merged_path)
+    elif not path_exists(spark, path):
+        src.write.partitionBy(partition_col).parquet(path)
+    drop_own_folder(spark, incoming)
+
+
+# Files in a staged merge: its rows are complete; they were put in place by a later run.
+READY = "_READY"
+APPLIED = "_APPLIED"
+
+
+def finish_upsert(spark: SparkSession, path: str, partition_col: str, staging_root: str) -> None:
+    """Put in place the staged rows of an upsert that stopped while replacing partitions."""
+    for name in list_dirs(spark, staging_root):
+        stage = os.path.join(staging_root, name)
+        if (
+            name.startswith("merged-")
+            and path_exists(spark, os.path.join(stage, READY))
+            and not path_exists(spark, os.path.join(stage, APPLIED))
+        ):
+            _replace_partitions(spark, stage, path, partition_col, [])
+            create_marker(spark, os.path.join(stage, APPLIED))
+
+
+def _replace_partitions(spark: SparkSession, stage: str, path: str, partition_col: str, order: list[str]) -> None:
+    """Replace the partitions that the staged rows hold; doing it again changes nothing.
+
+    Range partitioning bounds the number of files and splits a large partition.
+    """
+    rows = spark.read.parquet(stage)
     (
-        spark.read.schema(target.schema).parquet(stage)
-        .select(*target.columns)
+        rows.repartitionByRange(F.col(partition_col), F.xxhash64(*rows.columns))
+        .sortWithinPartitions(partition_col, *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

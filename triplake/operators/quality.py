@@ -63,31 +63,9 @@ def run_checks(spark: SparkSession, models: dict[str, DataFrame], suite: list[Ch
         by_model.setdefault(chk.model, []).append(chk)
     for model, checks in by_model.items():
         df = models[model]
-        not_null = [c for c in checks if c.kind == "not_null"]
-        if not_null:
-            # All not-null tests of a table in one pass.
-            counts = df.agg(
-                *[F.count(F.when(F.col(c.columns[0]).isNull(), 1)).alias(f"c{i}") for i, c in enumerate(not_null)]
-            )
-            stack = ", ".join(f"'not_null', '{c.columns[0]}', c{i}" for i, c in enumerate(not_null))
-            parts.append(
-                counts.selectExpr(f"stack({len(not_null)}, {stack}) as (test, columns, failures)").select(
-                    F.lit(model).alias("model"), "test", "columns", F.col("failures").cast("bigint")
-                )
-            )
-        for c in checks:
-            if c.kind == "accepted_values":
-                # Filter first: only offending values reach the shuffle.
-                col = F.col(c.columns[0])
-                bad = df.where(col.isNotNull() & ~col.isin(list(c.values))).select(col).distinct()
-                parts.append(
-                    bad.agg(F.count(F.lit(1)).alias("failures")).select(
-                        F.lit(model).alias("model"),
-                        F.lit(c.kind).alias("test"),
-                        F.lit(c.columns[0]).alias("columns"),
-                        F.col("failures").cast("bigint"),
-                    )
-                )
+        by_row = [c for c in checks if c.kind in ("not_null", "accepted_values")]
+        if by_row:
+            parts.append(_row_level_failures(df, model, by_row))
         for c in checks:
             if c.kind in ("unique", "unique_combination_of_columns"):
                 keyed = df
@@ -104,3 +82,29 @@ def run_checks(spark: SparkSession, models: dict[str, DataFrame], suite: list[Ch
                 )
     out = reduce(lambda a, b: a.unionByName(b), parts)
     return out.withColumn("passed", F.col("failures") == 0)
+
+
+def _row_level_failures(df: DataFrame, model: str, checks: list[Check]) -> DataFrame:
+    """Failures of a table's not-null and accepted-values tests, from one pass over it.
+
+    Every violation becomes a (test number, offending value) pair; the pairs are
+    counted per value, combined before the shuffle, and then per test.
+    """
+    found = []
+    for i, c in enumerate(checks):
+        col = F.col(c.columns[0])
+        bad = col.isNull() if c.kind == "not_null" else ~col.isin(list(c.values))
+        found.append(F.when(bad, F.struct(F.lit(i).alias("i"), col.cast("string").alias("value"))))
+    pairs = df.select(F.explode(F.array_compact(F.array(*found))).alias("p")).groupBy("p").agg(F.count(F.lit(1)).alias("n"))
+    counts = pairs.agg(
+        *[
+            F.coalesce(F.sum(F.when(F.col("p.i") == i, F.col("n") if c.kind == "not_null" else F.lit(1))), F.lit(0))
+            .cast("bigint")
+            .alias(f"c{i}")
+            for i, c in enumerate(checks)
+        ]
+    )
+    stack = ", ".join(f"'{c.kind}', '{c.columns[0]}', c{i}" for i, c in enumerate(checks))
+    return counts.selectExpr(f"stack({len(checks)}, {stack}) as (test, columns, failures)").select(
+        F.lit(model).alias("model"), "test", "columns", "failures"
+    )

@@ -22,7 +22,6 @@ from triplake.schemas import (
     UNIFIED_COLUMNS,
     Service,
 )
-from triplake.session import broadcast_if_small
 
 
 def harmonize(df: DataFrame, svc: Service) -> DataFrame:
@@ -121,7 +120,7 @@ def decode_lookup(
         F.col(lookup_code).cast("bigint").alias("_code"), F.col(lookup_label).alias("_label")
     )
     joined = df.join(
-        broadcast_if_small(seed), F.col(code_col).cast("bigint") == F.col("_code"), "left"
+        seed, F.col(code_col).cast("bigint") == F.col("_code"), "left"
     )
     return joined.withColumn(out_col, F.coalesce(F.col("_label"), F.lit(default))).drop("_code", "_label")
 
@@ -151,7 +150,7 @@ def dim_zones(zones: DataFrame) -> DataFrame:
 
 def fact_trips(enriched: DataFrame, zones_dim: DataFrame) -> DataFrame:
     """Enriched trips with pickup and dropoff borough and zone (left joins, nothing dropped)."""
-    dim = broadcast_if_small(zones_dim.select("location_id", "borough", "zone"))
+    dim = zones_dim.select("location_id", "borough", "zone")
     pu = dim.select(
         F.col("location_id").alias("_pu_id"),
         F.col("borough").alias("pickup_borough"),

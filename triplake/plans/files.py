@@ -16,7 +16,7 @@ from triplake.functions.text import clean_blank, lenient, money
 from triplake.operators import trips
 from triplake.operators.preview import head_sorted
 from triplake.schemas import GREEN, MONEY_COLUMNS, SERVICES, UNIFIED_COLUMNS, YELLOW, Service
-from triplake.session import broadcast_if_small, read_table, work_dir
+from triplake.session import read_table, work_dir
 from triplake.sources import csv_lines as csvl
 from triplake.sources.lake import write_lake
 from triplake.sources.tables import partition_value, save_table, write_partitioned
@@ -77,7 +77,7 @@ def land_files(spark: SparkSession, lines: DataFrame, lake_root: str) -> DataFra
         status.write.mode("overwrite").parquet(os.path.join(lake_root, "_status", svc.name))
         status = spark.read.parquet(os.path.join(lake_root, "_status", svc.name))
         landed = status.where(F.col("status") == "landed").select("file_name")
-        rows = staged.join(broadcast_if_small(landed), "file_name", "left_semi")
+        rows = staged.join(landed, "file_name", "left_semi")
         write_lake(
             rows.select(*svc.column_names, F.col("file_name").alias("filename"), "year", "month"), lake_root, svc
         )
@@ -139,7 +139,7 @@ def external_csv_positional(spark: SparkSession, data_dir: str, service: str = "
     typed.select("file_name", *svc.column_names, "bad").write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
     bad_files = staged.where(F.col("bad")).select("file_name").distinct()
-    good = staged.join(broadcast_if_small(bad_files), "file_name", "left_anti")
+    good = staged.join(bad_files, "file_name", "left_anti")
     return good.select("file_name", *svc.column_names)
 
 
@@ -176,7 +176,7 @@ def zone_rows(lines: DataFrame) -> DataFrame:
     """Typed zone lookup rows from the zone CSV text; N/A, NA and blanks kept as text."""
     z = lines.where(F.col("file_name") == ZONE_FILE).withColumn("clean", csvl.clean_line(F.col("line")))
     header = z.where(F.col("line_no") == 1).select("clean").distinct()
-    data = z.join(broadcast_if_small(header), "clean", "left_anti").where(F.col("clean") != "")
+    data = z.join(header, "clean", "left_anti").where(F.col("clean") != "")
     f = csvl.split_quoted(F.col("clean"))
     return data.select(
         F.get(f, 0).try_cast("int").alias("location_id"),

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from triplake.functions.keys import row_key
 from triplake.operators import merge, trips
 from triplake.schemas import SERVICES, STAGED_NAMES, TRIP_KEY, YELLOW, Service
-from triplake.session import read_table, work_dir
-from triplake.sources.tables import path_has_data
+from triplake.session import drop_own_folder, file_sizes, path_exists, read_table, work_dir
+from triplake.sources.tables import path_has_data, write_partitioned
 
 WAREHOUSE_PARTITION = "pickup_month"
 
@@ -80,18 +80,25 @@ def load_month(
     """Load one monthly file into the warehouse table; return the rows inserted.
 
     The file is keyed in the same plan that anti-joins it with the table's keys
-    (no staging table), and the inserted rows are appended.
+    (no staging table), and the new rows are appended; they are read back from the
+    files that the append added.
     """
     src = file_rows(lake, svc, [svc.file_name(year, month)])
     if merge_mode == "insert_only" and path_has_data(spark, table_path):
         src = merge.insert_only(target_keys_for(spark, table_path, src, svc), src, "unique_row_id")
     elif merge_mode not in ("insert_only", "append"):
         raise ValueError("merge_mode must be insert_only or append")
-    stage = table_path.rstrip("/") + f"_load_{year:04d}{month:02d}_{os.urandom(4).hex()}"
-    src.write.mode("overwrite").parquet(stage)
-    inserted = spark.read.parquet(stage)
-    with_partition(inserted, svc).write.mode("append").partitionBy(WAREHOUSE_PARTITION).parquet(table_path)
-    return inserted
+    before = data_files(spark, table_path)
+    write_partitioned(with_partition(src, svc), table_path, WAREHOUSE_PARTITION, ["unique_row_id"], mode="append")
+    added = sorted(data_files(spark, table_path) - before)
+    if not added:
+        return spark.createDataFrame([], src.schema)
+    return spark.read.schema(src.schema).parquet(*added)
+
+
+def data_files(spark: SparkSession, path: str) -> set[str]:
+    """Paths of a table's data files; none when it does not exist."""
+    return {p for p, _ in file_sizes(spark, path)} if path_exists(spark, path) else set()
 
 
 def month_range(start: str, end: str) -> list[tuple[int, int]]:
@@ -121,12 +128,16 @@ def backfill(
     gathered into one group.
     """
     files = [svc.file_name(y, m) for y, m in month_range(start, end)]
-    cand = file_rows(lake, svc, files)
+    # The lake is read and hashed once; both uses of the keyed rows read the staged copy.
+    stage = f"{table_path.rstrip('/')}_keyed_{os.urandom(4).hex()}"
+    file_rows(lake, svc, files).write.parquet(stage)
+    cand = spark.read.parquet(stage)
     if path_has_data(spark, table_path):
         cand = merge.anti_join(cand, target_keys_for(spark, table_path, cand, svc), ["unique_row_id"])
     first = cand.groupBy("unique_row_id").agg(F.min("filename").alias("filename"))
     kept = cand.join(first, ["unique_row_id", "filename"], "inner").select(*cand.columns)
-    with_partition(kept, svc).write.mode("append").partitionBy(WAREHOUSE_PARTITION).parquet(table_path)
+    write_partitioned(with_partition(kept, svc), table_path, WAREHOUSE_PARTITION, ["unique_row_id"], mode="append")
+    drop_own_folder(spark, stage)
     return spark.read.parquet(table_path).drop(WAREHOUSE_PARTITION)
 
 
@@ -225,8 +236,11 @@ def merge_upsert(spark: SparkSession, data_dir: str, order_by: list[str] | None
     root = work_dir(spark, "warehouse")
     table = os.path.join(root, "yellow_trips")
     files = lambda a, b: [YELLOW.file_name(y, m) for y, m in month_range(a, b)]
-    target = _merge_side(file_rows(lake, YELLOW, files("2019-01", "2019-12")))
-    source = _merge_side(file_rows(lake, YELLOW, files("2019-12", "2020-12")))
+    sides = {"target": files("2019-01", "2019-12"), "source": files("2019-12", "2020-12")}
+    # Each side is grouped once; the uniqueness check and the merge read the staged result.
+    for side, names in sides.items():
+        _merge_side(file_rows(lake, YELLOW, names)).write.parquet(os.path.join(root, side))
+    target, source = (spark.read.parquet(os.path.join(root, side)) for side in sides)
     if order_by is None:
         merge.require_unique(target, ["unique_row_id"])
         merge.require_unique(source, ["unique_row_id"])

@@ -7,69 +7,47 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.functions.json_values import elements_column
 from triplake.operators.reports import avg_price_by_brand
 from triplake.session import read_table, work_dir
 
-PRODUCT_SCHEMA = "struct<products:array<string>>"
-
-
 def product_elements(feeds: DataFrame) -> DataFrame:
-    """One row per element of ``products`` with ``fetch_id``, 0-based ``position`` and its JSON text.
+    """One row per element of ``products`` with ``fetch_id``, 0-based ``position`` and its fields.
 
-    A body that is not valid JSON gives no rows.
+    ``product`` maps each key to the value's kind (string, number, null, other) and
+    text. A body that is not valid JSON gives no rows.
     """
-    doc = F.from_json(F.col("body"), PRODUCT_SCHEMA)
-    return feeds.select("fetch_id", F.posexplode(doc.getField("products")).alias("position", "product")).select(
-        "fetch_id", F.col("position").cast("int"), "product"
-    )
+    return feeds.select("fetch_id", F.posexplode(elements_column("products")("body")).alias("position", "product"))
 
 
-def json_kind(v, key: str):
-    """Type name of the JSON value under ``key`` of a variant ('STRING', 'BIGINT', 'VOID' for null)."""
-    return F.schema_of_variant(F.variant_get(v, f"$.{key}", "variant"))
-
-
-def json_number(v, key: str):
-    """The value under ``key`` as a double when it is a JSON number, else null."""
-    kind = json_kind(v, key)
-    numeric = kind.rlike("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)")
-    return F.when(numeric, F.try_variant_get(v, f"$.{key}", "double"))
+def text_of(key: str, kind: str):
+    """The text under ``key`` when its value is of ``kind``, else null."""
+    v = F.col("product")[key]
+    return F.when(v["kind"] == kind, v["text"])
 
 
 def read_products(feeds: DataFrame) -> DataFrame:
     """Typed product rows: id bigint, title, category and brand when JSON strings, price when a JSON number."""
-    el = product_elements(feeds).withColumn("_v", F.parse_json(F.col("product")))
-    v = F.col("_v")
-    return el.select(
+    return product_elements(feeds).select(
         "fetch_id",
         "position",
-        F.try_variant_get(v, "$.id", "bigint").alias("id"),
-        *[
-            F.when(json_kind(v, k) == "STRING", F.variant_get(v, f"$.{k}", "string")).alias(k)
-            for k in ("title", "category", "brand")
-        ],
-        json_number(v, "price").alias("price"),
+        F.col("product")["id"]["text"].try_cast("decimal(38,6)").try_cast("bigint").alias("id"),
+        *[text_of(k, "string").alias(k) for k in ("title", "category", "brand")],
+        text_of("price", "number").try_cast("double").alias("price"),
     )
 
 
+def kept_field(key: str, default: str = "N/A"):
+    """The text under ``key``: ``default`` when the key is missing, null for JSON null."""
+    return F.when(F.map_contains_key("product", F.lit(key)), F.col("product")[key]["text"]).otherwise(F.lit(default))
+
+
 def keep_fields(feeds: DataFrame, fields: list[str], default: str = "N/A") -> DataFrame:
     """Chosen fields of every product as text: missing key gives ``default``, JSON null gives null.
 
-    Strings give their text, numbers, objects and arrays their JSON text. Presence
-    comes from the object's key list, so a repeated key cannot fail the job.
+    Strings give their text, numbers, objects and arrays their JSON text.
     """
-    schema = "struct<" + ", ".join(f"`{k}`: string" for k in fields) + ">"
-    el = product_elements(feeds).select(
-        "fetch_id",
-        "position",
-        F.json_object_keys(F.col("product")).alias("_keys"),
-        F.from_json(F.col("product"), schema).alias("_v"),
-    )
-    cols = [
-        F.when(F.array_contains(F.col("_keys"), k), F.col(f"_v.`{k}`")).otherwise(F.lit(default)).alias(k)
-        for k in fields
-    ]
-    return el.select("fetch_id", "position", *cols)
+    return product_elements(feeds).select("fetch_id", "position", *[kept_field(k, default).alias(k) for k in fields])
 
 
 def read_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,21 +63,14 @@ def keep_json_fields(spark: SparkSession, data_dir: str, fields: tuple = ("brand
 def product_brand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average numeric price per exact brand text, highest first; kept fields written as JSON."""
     feeds = read_table(spark, data_dir, "product_feeds")
-    el = product_elements(feeds)
-    # Brand, price text and numeric price from the same element row (a fetch stored twice
+    # Brand, price text and numeric price come from the same element row (a fetch stored twice
     # repeats its elements, so joining kept fields back by position would multiply them).
-    kept = el.select(
-        "fetch_id",
-        "position",
-        F.json_object_keys(F.col("product")).alias("_keys"),
-        F.from_json(F.col("product"), "struct<brand: string, price: string>").alias("_v"),
-        json_number(F.parse_json(F.col("product")), "price").alias("price_value"),
-    ).select(
+    kept = product_elements(feeds).select(
         "fetch_id",
         "position",
-        F.when(F.array_contains("_keys", "brand"), F.col("_v.brand")).otherwise(F.lit("N/A")).alias("brand"),
-        F.when(F.array_contains("_keys", "price"), F.col("_v.price")).otherwise(F.lit("N/A")).alias("price"),
-        "price_value",
+        kept_field("brand").alias("brand"),
+        kept_field("price").alias("price"),
+        text_of("price", "number").try_cast("double").alias("price_value"),
     )
     path = os.path.join(work_dir(spark, "products"), "kept_fields")
     kept.write.mode("overwrite").json(path)

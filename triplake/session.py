@@ -1,4 +1,4 @@
-"""Session helpers: input tables, the shared work folder, sized broadcasts.
+"""Session helpers: input tables, the shared work folder and its files.
 
 Jobs that write intermediate tables put them below the cluster's shared
 checkpoint folder (``spark.checkpoint.dir``), in a fresh sub-folder per run, so
@@ -12,10 +12,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension (in rows) that joins are allowed to broadcast.
-MAX_BROADCAST_ROWS = 2_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,16 +43,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/triplake/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a dimension only when its row count is proven below ``max_rows``.
-
-    Beyond the bound the frame is returned unhinted, so the planner falls back to
-    a shuffle join.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def utc_session(spark: SparkSession) -> None:
     """Interpret zoned timestamps in UTC, as the stream jobs and reports expect."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -92,3 +78,20 @@ def file_sizes(spark: SparkSession, path: str) -> list[tuple[str, int]]:
         if not name.startswith(("_", ".")):
             out.append((s.getPath().toString(), int(s.getLen())))
     return out
+
+
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, p = _file_system(spark, path)
+    fs.create(p, True).close()
+
+
+def drop_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder; call it only for one that the same run created."""
+    fs, p = _file_system(spark, path)
+    fs.delete(p, True)

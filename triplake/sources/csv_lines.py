@@ -12,8 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.text import NULL_TOKENS, clean_blank, parse_typed
-from triplake.schemas import Service
-from triplake.session import broadcast_if_small
 
 TRIP_FILE_PATTERN = r"^(yellow|green)_tripdata_([0-9]{4})-([0-9]{2})\.csv$"
 
@@ -62,7 +60,7 @@ def with_headers(lines: DataFrame) -> DataFrame:
         .agg(F.min("clean").alias("header"))
         .withColumn("names", split_fields(F.col("header")))
     )
-    return cleaned.join(broadcast_if_small(headers), "file_name", "inner").withColumn(
+    return cleaned.join(headers, "file_name", "inner").withColumn(
         "fields", split_fields(F.col("clean"))
     )
 
@@ -78,18 +76,6 @@ def field_by_name(name: str) -> Column:
     return F.when(pos > 0, F.get(F.col("fields"), (pos - 1).cast("int")))
 
 
-def typed_value(raw: Column, kind: str) -> tuple[Column, Column]:
-    """(parsed value, failed flag) of one raw field under the landing rules.
-
-    Blanks are trimmed; empty, NA and N/A are null; integers accept integral
-    decimals; times accept only ``yyyy-MM-dd HH:mm:ss``.
-    """
-    t = clean_blank(raw)
-    t = F.when(~t.isin(NULL_TOKENS), t)
-    v = parse_typed(t, kind)
-    return v, (t.isNotNull() & v.isNull())
-
-
 def bind_typed(df: DataFrame, columns: list[tuple[str, str]], by: str = "name") -> DataFrame:
     """Bind fields to typed columns by header ``name`` or by ``position``.
 
@@ -115,16 +101,6 @@ def bind_typed(df: DataFrame, columns: list[tuple[str, str]], by: str = "name")
     return step.select("*", bad.alias("bad_value")).drop(*[f"_t{i}" for i in range(n)])
 
 
-def parse_trip_lines(lines: DataFrame, svc: Service) -> DataFrame:
-    """Typed rows of one service's data lines bound by header name, with a ``bad`` flag.
-
-    A line is bad when its field count differs from the header's or a value fails.
-    """
-    hdr = data_lines(with_headers(trip_file_lines(lines, [svc.name])))
-    typed = bind_typed(hdr, list(svc.columns), by="name")
-    return typed.withColumn("bad", (F.size("fields") != F.size("names")) | F.col("bad_value"))
-
-
 def text_records(lines: DataFrame) -> DataFrame:
     """Data lines of trip files whose field count matches the header, as name→text maps."""
     hdr = data_lines(with_headers(trip_file_lines(lines)))

@@ -42,10 +42,3 @@ def write_lake(df: DataFrame, root: str, svc: Service) -> None:
         .partitionBy("year", "month")
         .parquet(os.path.join(root, svc.name))
     )
-
-
-def filename_year(df: DataFrame) -> DataFrame:
-    """Rows whose source file name carries a year, with that year as ``file_year``."""
-    return df.withColumn(
-        "file_year", F.regexp_extract("filename", r"_tripdata_([0-9]{4})-", 1).try_cast("int")
-    )

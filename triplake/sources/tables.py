@@ -25,21 +25,21 @@ def write_partitioned(
 ) -> None:
     """Write one folder per ``partition_col`` value with rows sorted by ``cluster_by`` inside.
 
-    Range partitioning on (partition, cluster columns) splits a hot partition value
-    over several tasks instead of sending it whole to one, and keeps each file
-    sorted so Parquet statistics can skip row groups.
+    Range partitioning on (partition, cluster columns, row hash) splits a hot value
+    over several tasks, even one whose cluster columns are all equal, and bounds the
+    files by partition values plus tasks. ``overwrite`` replaces the whole table.
     """
     # An explicit count (the session's shuffle partitions) keeps the writers parallel: left to
     # adaptive coalescing, a small table collapses into one task that writes every folder in turn.
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, F.col(partition_col), *[F.col(c) for c in cluster_by]).sortWithinPartitions(
+    ordered = df.repartitionByRange(n, F.col(partition_col), *[F.col(c) for c in cluster_by], F.xxhash64(*df.columns)).sortWithinPartitions(
         partition_col, *cluster_by
     )
     if observe is not None:
         # Observed after the range exchange, so the boundary sampling job is not counted.
         obs, exprs = observe
         ordered = ordered.observe(obs, *exprs)
-    ordered.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    ordered.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(path)
 
 
 def save_table(spark: SparkSession, df: DataFrame, name: str, path: str, mode: str) -> None:

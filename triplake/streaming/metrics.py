@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.operators.merge import upsert_table
+from triplake.operators.merge import finish_upsert, upsert_table
 
 
 def with_event_time(df: DataFrame, ms_col: str, out_col: str = "event_time", delay: str | None = "5 seconds") -> DataFrame:
@@ -61,6 +61,7 @@ class MetricSink:
     def read(self) -> DataFrame:
         from triplake.sources.tables import path_has_data
 
+        finish_upsert(self.spark, self.path, "_day", self.path + "_stage")
         if not path_has_data(self.spark, self.path):
             return None
         return self.spark.read.parquet(self.path).drop("_day")
