@@ -114,7 +114,7 @@ def decode_lookup(
 ) -> DataFrame:
     """Label a code from a seed table; null and unlisted codes get ``default``.
 
-    The seed is a small code table; it is broadcast after its size is checked.
+    The seed is a small code table, which Spark broadcasts by its size.
     """
     seed = lookup.select(
         F.col(lookup_code).cast("bigint").alias("_code"), F.col(lookup_label).alias("_label")

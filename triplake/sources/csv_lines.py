@@ -51,7 +51,7 @@ def with_headers(lines: DataFrame) -> DataFrame:
 
     Adds ``clean`` (the cleaned line), ``fields``, ``header`` (cleaned header line)
     and ``names`` (header fields). The header table holds one row per file, so it
-    is broadcast after its size is checked.
+    is broadcast when Spark finds it small.
     """
     cleaned = lines.withColumn("clean", clean_line(F.col("line")))
     headers = (
