@@ -1,6 +1,7 @@
 """Classifiers by held-out accuracy and vector search by brute force, on rows made for the test."""
 
 import numpy as np
+import pyarrow as pa
 
 from triplake.llm import quality, toxicity, vector_search
 
@@ -26,6 +27,16 @@ def test_classifiers_learn_from_labels(spark):
     assert quality.fit_quality(docs, labels.limit(0)) is None and toxicity.fit_toxicity(docs, labels.limit(0)) is None
 
 
+def test_repeated_terms_tell_toxic_texts():
+    # Made up for the test: every text holds the marker, toxic ones hold it often.
+    rng = np.random.default_rng(4)
+    labels = np.arange(300) % 2
+    texts = [" ".join(rng.permutation([*rng.choice(["stone", "river", "cloud", "grass"], 60), *["marker"] * (4 if y else 1)])) for y in labels]
+    own = list(toxicity.terms(pa.array(texts)))
+    scores = toxicity.ToxicityModel(own[:200], labels[:200]).score(own[200:])
+    assert np.mean((scores >= 0.7) == labels[200:]) > 0.97
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(700, 8)).astype(np.float32)
