@@ -3,6 +3,7 @@
 Patterns that are telling on their own (a named secret, an access key id, a long hex string) are
 always reported. A bare token or a short named password proves little, so it is a weak candidate:
 it is reported only where an access identifier and an endpoint stand close to it in the same text.
+An access key id needs no endpoint beside it, as it names its service itself.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from triplake.llm.tables import staged
 ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-BARE = r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/]*[0-9])(?=[0-9a-z+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])"
-IDENTIFIER = r"""(?i)\b(?:user(?:name)?|login|client_id|account|access_key(?:_id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.-]+"""
+BARE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/]*[0-9])(?=[0-9a-z+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])"
+# A name may follow a prefix, as in DB_USER, but a secret access key identifies nobody.
+IDENTIFIER = r"""(?i)(?:\b|(?<=_)(?<!secret_))(?:user(?:name)?|login|client_id|account|access_key(?:_id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.-]+"""
 ENDPOINT = r"(?i)\b(?:https?|postgres|postgresql|mysql|mongodb|redis|amqp|s3|ftp|jdbc:[a-z]+)://[^\s\"'<>]+"
 # In the order in which spans of equal start are listed.
 KINDS = ["assign", "access", "hex", "short", "bare"]
@@ -47,8 +49,8 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE, keep: list[str] | None = N
 
     Strong kinds: ``assign`` (a named secret of 12 characters or more), ``access`` (an access key
     id) and ``hex`` (16 digits or more). Weak kinds, reported only within ``scope`` characters of
-    both an access identifier and an endpoint: ``short`` (a shorter named secret) and ``bare`` (a
-    40-character token). Returns one row per input row: the columns in ``keep`` (all by default) and
+    both an access identifier and an endpoint, or of an access key id: ``short`` (a shorter named
+    secret) and ``bare`` (a 40-character token). Returns one row per input row: the columns in ``keep`` (all by default) and
     ``secrets``, an array of (start, end, kind, strong) in order of start, then kind; positions count
     code points and the end is exclusive. Null text counts as empty and has none. Repeated rows are
     scanned each. An input column named ``secrets`` is replaced.
@@ -64,8 +66,9 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE, keep: list[str] | None = N
     )
     weak = F.exists("found", lambda s: ~s["strong"])
     none = F.array().cast(_SPAN)
-    own = own.withColumn("names", F.when(weak, F.concat(F.filter("found", lambda s: s["rank"] == 1), spans(F.col("text"), IDENTIFIER, 0))).otherwise(none))
-    own = own.withColumn("endpoints", F.when(weak, spans(F.col("text"), ENDPOINT, 0)).otherwise(none))
+    key_ids = F.filter("found", lambda s: s["rank"] == 1)
+    own = own.withColumn("names", F.when(weak, F.concat(key_ids, spans(F.col("text"), IDENTIFIER, 0))).otherwise(none))
+    own = own.withColumn("endpoints", F.when(weak, F.concat(key_ids, spans(F.col("text"), ENDPOINT, 0))).otherwise(none))
     own = staged(own.drop("text"), "secret-spans")
 
     # A range frame over each text's parts joins every candidate with all parts in its scope.
