@@ -26,8 +26,8 @@ REGISTERS = BANDS * BAND_ROWS
 SCALE = 1.001  # ratio of neighbouring register values
 # Candidates whose most likely similarity lies this far below the threshold (six standard deviations) are dropped.
 SLACK = 0.2
-# Buckets are compared in blocks of about this many shingles, in products of this many columns.
-BLOCK, COLUMNS = 200_000, 4096
+# Buckets are compared in blocks of about this many shingles and texts at most, in products of this many columns.
+BLOCK, BLOCK_TEXTS, COLUMNS = 200_000, 2000, 4096
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -148,6 +148,22 @@ def _merging_links(words: int, percent: int):
     return run
 
 
+def block_pairs(placed: DataFrame) -> DataFrame:
+    """Deal the buckets that span several components out to pairs of blocks.
+
+    Takes ``band``, ``node``, ``component`` and ``n_shingles``. Any two nodes of a bucket meet in a pair
+    of blocks (``one``, ``two``). Both the shingles and the number of texts of a block are bounded: the
+    comparison holds a cell for every two texts, however short they are.
+    """
+    blocks = F.greatest(F.ceil(F.sum("n_shingles") / BLOCK), F.ceil(F.count("*") / BLOCK_TEXTS)).cast("int")
+    spread = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), blocks.alias("blocks"))
+    spread = placed.select("band", "node", "component").join(spread.where("least < most"), "band")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    spread = spread.withColumn("block", block).withColumn("other", other)
+    return spread.select("band", "node", "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose ``words``-word shingle sets are at least ``percent`` % similar (Jaccard).
 
@@ -196,13 +212,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     # texts are compared in blocks of bounded size; each pair of a bucket's blocks is a task's work.
     placed = members.where("members > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = placed.join(nodes.select("node", "n_shingles"), "node")
-    spread = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
-    spread = placed.select("band", "node", "component").join(spread.where("least < most"), "band")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    spread = spread.withColumn("block", block).withColumn("other", other)
-    spread = spread.select("band", "node", "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
-    more = spread.join(texts, "node").groupBy("band", "one", "two").applyInArrow(_merging_links(words, percent), "a long, b long")
+    more = block_pairs(placed).join(texts, "node").groupBy("band", "one", "two").applyInArrow(_merging_links(words, percent), "a long, b long")
     more = staged(more.distinct(), "further-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
