@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 MARK = "▁"  # stands for a blank inside pieces
 _LETTERS = "A-Za-z\u00c0-\u024f"
-CACHED_WORDS = 500_000
+CACHED_WORDS, CACHED_CHARACTERS = 500_000, 10_000_000
 
 
 class PieceModel:
@@ -90,8 +90,8 @@ class PieceModel:
     def encode_words(self, words: list[str]) -> dict[str, list[int]]:
         """Piece ids of each distinct word, walking the sorted words depth first."""
         out, before = {}, ""
-        # For each prefix length: its score, its last piece, and its ids.
-        table: list[tuple[float, str, list[int]]] = [(0.0, "", [])]
+        # For each prefix length: its score, and where its last piece starts.
+        table: list[tuple[float, int]] = [(0.0, 0)]
         forward = self._merged if self.merges else self._likeliest
         for word in sorted(words):
             shared = 0
@@ -102,26 +102,33 @@ class PieceModel:
             del table[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 table.append(forward(word, end, table))
-            out[word], before = table[-1][2], word
+            out[word], before = self._path(word, table), word
         return out
 
-    def _merged(self, word: str, end: int, table: list) -> tuple[float, str, list[int]]:
+    def _path(self, word: str, table: list[tuple[float, int]]) -> list[int]:
+        """The ids of a whole word's pieces, found from its end."""
+        pieces, end = [], len(word)
+        while end:
+            start = table[end][1]
+            pieces.append(word[start:end])
+            end = start
+        return [i for piece in reversed(pieces) for i in self._ids(piece)]
+
+    def _merged(self, word: str, end: int, table: list[tuple[float, int]]) -> tuple[float, int]:
         """The one sound path to a prefix."""
         for length in self.lengths.get(word[max(0, end - 2) : end], ()):
             start = end - length
             if start >= 0:
                 piece = word[start:end]
-                if piece in self.ids and (not start or self.sound(table[start][1], piece)):
-                    return 0.0, piece, [*table[start][2], self.ids[piece]]
-        piece = word[end - 1]
-        return 0.0, piece, table[end - 1][2] + self._ids(piece)
+                if piece in self.ids and (not start or self.sound(word[table[start][1] : start], piece)):
+                    return 0.0, start
+        return 0.0, end - 1
 
-    def _likeliest(self, word: str, end: int, table: list) -> tuple[float, str, list[int]]:
+    def _likeliest(self, word: str, end: int, table: list[tuple[float, int]]) -> tuple[float, int]:
         """The path to a prefix with the best sum of scores; a character without a piece costs much."""
         reach = range(max(0, end - self.longest), end)
         paths = [(table[i][0] + self.scores[word[i:end]], i) for i in reach if word[i:end] in self.scores]
-        score, start = max(paths, default=(table[end - 1][0] - 1e6, end - 1))
-        return score, word[start:end], table[start][2] + self._ids(word[start:end])
+        return max(paths, default=(table[end - 1][0] - 1e6, end - 1))
 
 
 class Codec:
@@ -130,6 +137,7 @@ class Codec:
     def __init__(self, model: bytes):
         self.model = PieceModel(model)
         self.known: dict[str, list[int]] = {}
+        self.characters = 0  # of all known words
         # Pieces never reach from a word into the next blank; other places that none reaches across also part words.
         pieces = "\n".join(self.model.ids)
         apart = "".join(re.escape(c) for c in string.punctuation if not re.search(f"[{_LETTERS}]{re.escape(c)}", pieces))
@@ -152,9 +160,10 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         words = [self.split(t) for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
+        if len(self.known) > CACHED_WORDS or self.characters > CACHED_CHARACTERS:
+            self.known, self.characters = {}, 0
         new = {w for own in words for w in own} - self.known.keys()
+        self.characters += sum(map(len, new))
         spelled = {w for w in new if w == "\0" + MARK}
         self.known |= {w: [self.model.bytes.get(b, self.model.unknown) for b in w[1:].encode()] for w in spelled}
         self.known |= self.model.encode_words(list(new - spelled))
