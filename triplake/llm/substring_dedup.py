@@ -1,9 +1,9 @@
 """Removal of long passages that an earlier document already holds.
 
 Seeds are winnowed anchors: of every run of overlapping short word grams the one with the least
-hash is kept, so two documents that share a long enough passage share an anchor in it. Only around
-anchors that several documents hold are matches extended, word by word both ways, to all full
-windows; overlapping windows of one document form its maximal repeats.
+hash is kept, so two documents that share a long enough passage share an anchor in it. Only the full
+windows around anchors that several documents hold are hashed and looked up in earlier documents;
+overlapping repeated windows of one document form its maximal repeats.
 """
 
 from __future__ import annotations
