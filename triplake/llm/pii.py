@@ -24,6 +24,16 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _NEAR = {
     "iban": (0.8, re.compile(r"iban|bank|account|konto|compte|cuenta", re.I)),
@@ -63,6 +73,19 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", last)
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers from left to right, each cut to its country's length, as upper-case words may follow it."""
+    end = 0
+    while found := _IBAN.search(text, end):
+        start, end = found.span()
+        used = [i for i in range(start, end) if text[i] != " "]
+        length = _IBAN_LENGTHS.get(text[start : start + 2], len(used))
+        if length < len(used) and text[used[length - 1] + 1] == " ":
+            end = used[length - 1] + 1
+        if mod_97(text[start:end].replace(" ", "")):
+            yield start, end
+
+
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """All finds as (kind, start, end, score), by kind, then start."""
     out = [("email", a, b, 1.0) for a, b in emails(text)]
@@ -71,7 +94,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     out += [("card", *m.span(), 1.0) for m, d in runs if 16 <= len(d) <= 19 and luhn(d)]
     if "+" in text:
         out += [("phone", *m.span(), 1.0) for m in _PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
-    weak = [("iban", *m.span()) for m in _IBAN.finditer(text) if mod_97(m[0].replace(" ", ""))]
+    weak = [("iban", a, b) for a, b in ibans(text)]
     weak += [("short_card", *m.span()) for m, d in runs if 13 <= len(d) <= 15 and luhn(d)]
     weak += [("ssn", *m.span()) for m in _SSN.finditer(text)]
     for kind, start, end in weak:
