@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm import decontaminate, near_dedup, pii, quality, secrets, sentencepiece_codec, substring_dedup, toxicity, url_filter, vector_search
+from triplake.llm import decontaminate, near_dedup, pii, quality, secrets, sentencepiece_codec, substring_dedup, toxicity, url_filter, vector_search, whitening
 from triplake.llm.labelled import held_out
 from triplake.session import read_table
 
@@ -82,3 +82,14 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector."""
     return vector_search.nearest_neighbours(read_table(spark, data_dir, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the four components of greatest variance, scaled to a variance of one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.element_at(F.array(*[F.lit(float(v / (model.total_variance or 1))) for v in model.variances]), F.col("component"))
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).withColumn("component", F.col("place") + 1)
+    return rows.select("vec_id", "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"), F.lit(model.identity_error).alias("identity_error"))
