@@ -89,7 +89,8 @@ def ibans(text: str) -> Iterator[tuple[int, int]]:
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """All finds as (kind, start, end, score), by kind, then start."""
     out = [("email", a, b, 1.0) for a, b in emails(text)]
-    out += [("ip", *m.span(), 1.0) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    parts = lambda m: [p.lstrip("0") or "0" for p in m[0].split(".")]
+    out += [("ip", *m.span(), 1.0) for m in _IP.finditer(text) if all(len(p) <= 3 and int(p) <= 255 for p in parts(m))]
     runs = [(m, _digits(m[0])) for m in _DIGITS.finditer(text) if m.end() - m.start() >= 13]
     out += [("card", *m.span(), 1.0) for m, d in runs if 16 <= len(d) <= 19 and luhn(d)]
     if "+" in text:
