@@ -21,7 +21,6 @@ from triplake.llm.text import byte_class, byte_codes, mix, string_buffers, word_
 
 PER_CLASS = 4000  # labelled documents of either class that are learned from
 BITS = 20
-SELECTED = 2000
 FACTORS = 4
 LIFT = 3  # times as much of the texts of one class as of the other
 STEMS = (4, 5)  # bytes of a word's beginning
@@ -75,7 +74,7 @@ class ToxicityModel:
         least = sum(p.sum() for p in part) / max(1, sum(map(len, part))) / 2 or 1.0
         share = [(np.bincount(t["number"], p, 1 << BITS) + least) / s for t, p, s in zip(held, part, sizes, strict=True)]
         telling[(telling < 2) | (np.abs(np.log(share[1] / share[0])) < np.log(LIFT))] = 0
-        chosen = np.argsort(-telling, kind="stable")[: min(SELECTED, int((telling > 0).sum()))]
+        chosen = np.flatnonzero(telling)
         self.place = np.zeros(1 << BITS, np.int32)  # 0: not used
         self.place[chosen] = np.arange(1, len(chosen) + 1)
         rng = np.random.default_rng(0)
@@ -142,7 +141,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_col: str = "
     Returns one row per input row: the id and ``score``. Null counts as empty text; without a model
     every score is 0. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is fixed by BITS and SELECTED
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is bounded by BITS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
