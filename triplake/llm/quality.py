@@ -14,10 +14,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from triplake.llm.labelled import training_rows
-from triplake.llm.text import byte_codes, string_buffers, word_runs
+from triplake.llm.text import byte_codes, kept_and_text, string_buffers, word_runs
 
 PER_CLASS = 1500  # labelled documents of either class that are learned from
 DIMENSIONS = 24
@@ -113,11 +112,11 @@ def score_quality(docs: DataFrame, model: QualityModel | None, keep: list[str] |
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is bounded by PER_CLASS and TERMS
     keep = [c for c in keep or ["doc_id"] if c != "score"]
-    rows = docs.select(F.struct(*keep).alias("kept"), F.col(text_col).alias("text"))
+    rows, texts = kept_and_text(docs, keep, text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [np.full(len(c), 0.5) if shared.value is None else shared.value.score(c) for c in term_counts(batch.column(1))]
+            scores = [np.full(len(c), 0.5) if shared.value is None else shared.value.score(c) for c in term_counts(texts(batch))]
             yield pa.record_batch([batch.column(0), pa.array(np.concatenate([np.zeros(0), *scores]).astype(np.float64))], ["kept", "score"])
 
     return rows.mapInArrow(run, f"kept {rows.schema['kept'].dataType.simpleString()}, score double").select("kept.*", "score")

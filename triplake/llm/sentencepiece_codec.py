@@ -18,9 +18,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from triplake.llm.text import kept_and_text
+
 MARK = "▁"  # stands for a blank inside pieces
 _LETTERS = "A-Za-z\u00c0-\u024f"
 CACHED_WORDS, CACHED_CHARACTERS = 500_000, 10_000_000
@@ -194,7 +195,7 @@ def tokenize(docs: DataFrame, model_file: str, keep: list[str] | None = None, te
         model = f.read()
     added = ["token_ids", "n_tokens", "decoded"]
     keep = [c for c in (docs.columns if keep is None else keep) if c not in added]
-    rows = docs.select(F.struct(*keep).alias("kept"), F.col(text_col).alias("text"))
+    rows, text_of = kept_and_text(docs, keep, text_col)
     schema = f"kept {rows.schema['kept'].dataType.simpleString()}, token_ids array<int>, n_tokens int, decoded string"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +203,7 @@ def tokenize(docs: DataFrame, model_file: str, keep: list[str] | None = None, te
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = part.column(1).to_pylist()
+                texts = text_of(part).to_pylist()
                 ids = codec.encode([t or "" for t in texts])
                 decoded = [None if t is None else codec.decode(i) for t, i in zip(texts, ids, strict=True)]
                 null = np.array([t is None for t in texts], bool)

@@ -7,11 +7,13 @@ per byte, with no Python object for any word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Texts are hashed in runs of about this many bytes, so the arrays stay in the CPU's cache.
 RUN_BYTES = 1 << 20
@@ -21,6 +23,17 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
+def kept_and_text(docs: DataFrame, keep: list[str], text_col: str) -> tuple[DataFrame, Callable[[pa.RecordBatch], pa.Array]]:
+    """The columns to keep as one struct column ``kept``, and where a batch of it has the texts.
+
+    A text that is kept anyway is sent to Python only once.
+    """
+    kept = F.struct(*keep).alias("kept")
+    if text_col in keep:
+        return docs.select(kept), lambda batch: batch.column(0).field(text_col)
+    return docs.select(kept, F.col(text_col).alias("text")), lambda batch: batch.column(1)
+
+
 class Words(NamedTuple):
     """Words of consecutive texts: text ``i`` holds words ``bounds[i]`` to ``bounds[i + 1]``."""
 
