@@ -110,10 +110,10 @@ def test_suite_declares_55_tests():
 
 
 def test_rebuilding_without_full_refresh_keeps_counts(spark, tiny, scratch):
-    from triplake.plans.models import build_models
+    from triplake.plans.models import build_models, lake_sources
 
-    first, _ = build_models(spark, tiny, scratch, full_refresh=True)
-    second, frames = build_models(spark, tiny, scratch, full_refresh=False)
+    first, _ = build_models(spark, lake_sources(spark, tiny), scratch, full_refresh=True)
+    second, frames = build_models(spark, lake_sources(spark, tiny), scratch, full_refresh=False)
     assert first == second
     assert frames["fct_trips"].count() == first["fct_trips"]
 

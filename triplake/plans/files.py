@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from triplake.functions.keys import raw_text_key, row_key_wide
 from triplake.functions.text import clean_blank, lenient, money
-from triplake.operators import trips
+from triplake.operators import merge, trips
 from triplake.operators.preview import head_sorted
 from triplake.schemas import GREEN, MONEY_COLUMNS, SERVICES, UNIFIED_COLUMNS, YELLOW, Service
 from triplake.session import read_table, work_dir
 from triplake.sources import csv_lines as csvl
 from triplake.sources.lake import write_lake
+from triplake.sources.load_log import LoadedTable
 from triplake.sources.tables import partition_value, save_table, write_partitioned
 
 
@@ -253,38 +254,75 @@ def json_trip_upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table).select(*result.columns)
 
 
-def csv_insert_only_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CSV text staged as text, cast leniently, keyed by the wide-text hash, inserted when new.
+def csv_warehouse(spark: SparkSession, root: str) -> LoadedTable:
+    """The typed warehouse table of trips from CSV text, with its loaded files and rejected lines."""
+    kinds = {c: "decimal(18,2)" if c in MONEY_COLUMNS or c == "trip_distance" else kind for c, kind in UNIFIED_COLUMNS}
+    schemas = {
+        "rows": "unique_row_id string, filename string, service_type string, "
+        + ", ".join(f"{c} {kind}" for c, kind in kinds.items())
+        + ", pickup_month date",
+        "files": "file_name string, service string",
+        "rejects": "file_name string, line_no bigint, line string",
+    }
+    return LoadedTable(spark, root, schemas, {"rows": ("pickup_month", "unique_row_id")})
 
-    Files apply in name order and only new keys are inserted, so each key keeps
-    the rows of the earliest file holding it, all copies within that file.
+
+def insert_new_trips(spark: SparkSession, lines: DataFrame, table: LoadedTable, only: list[str] | None = None) -> None:
+    """Load the trip files that the table doesn't hold yet (of those in ``only``, when given).
+
+    Each file is staged as text, cast leniently and keyed by the wide-text hash. Files apply in name
+    order and only new keys are inserted, so each key keeps the rows of the earliest file holding it,
+    all copies within that file. Lines with a wrong number of fields are kept as rejects.
     """
-    root = work_dir(spark, "csv_load")
-    stage = os.path.join(root, "text_stage")
-    csvl.text_records(_lines(spark, data_dir)).write.mode("overwrite").parquet(stage)
-    text = spark.read.parquet(stage)
-    parts = []
-    for svc in (YELLOW, GREEN):
-        s = text.where(F.col("service") == svc.name)
-        typed = s.select(F.col("file_name").alias("filename"), *_typed_from_text(F.col("values"), svc))
-        typed = typed.withColumn("unique_row_id", row_key_wide())
-        first = typed.groupBy("unique_row_id").agg(F.min("filename").alias("filename"))
-        kept = typed.join(first, ["unique_row_id", "filename"], "inner")
-        parts.append(
-            kept.select(
-                "unique_row_id",
-                "filename",
-                F.lit(svc.name).alias("service_type"),
-                *[
-                    (money(F.col(c)) if c in MONEY_COLUMNS or c == "trip_distance" else F.col(c)).alias(c)
-                    for c, _ in UNIFIED_COLUMNS
-                ],
-            )
+    new = csvl.trip_file_lines(lines)
+    if only is not None:
+        new = new.where(F.col("file_name").isin(only))
+    new = new.join(table.read("files").select("file_name"), "file_name", "left_anti")
+    names = new.select("file_name", "service").distinct()
+    if names.isEmpty():
+        return
+    stage = work_dir(spark, "csv-load")
+    fits = F.size("fields") == F.size("names")
+    text = csvl.data_lines(csvl.with_headers(new)).select(
+        "file_name", "line_no", "line", "service", F.when(fits, F.map_from_arrays("names", "fields")).alias("values")
+    )
+    text.write.parquet(os.path.join(stage, "text"))
+    text = spark.read.schema(text.schema).parquet(os.path.join(stage, "text"))
+    kept = text.where(F.col("values").isNotNull())
+    typed = [
+        kept.where(F.col("service") == svc.name).select(
+            F.col("file_name").alias("filename"), F.lit(svc.name).alias("service_type"), *_typed_from_text(F.col("values"), svc)
         )
-    result = reduce(lambda a, b: a.unionByName(b), parts)
-    table = os.path.join(root, "warehouse_trips")
-    result.write.mode("overwrite").partitionBy("service_type").parquet(table)
-    return spark.read.parquet(table).select(*result.columns)
+        for svc in (YELLOW, GREEN)
+    ]
+    rows = trips.union_all(typed)
+    rows = rows.select(row_key_wide().alias("unique_row_id"), *rows.columns, partition_value("pickup_datetime", "month").alias("pickup_month"))
+    # The parsed rows are used three times: for their months, their keys and themselves.
+    rows.write.parquet(os.path.join(stage, "typed"))
+    rows = spark.read.schema(rows.schema).parquet(os.path.join(stage, "typed"))
+    key = ["service_type", "unique_row_id"]
+    if table.loads():
+        # The key holds the pickup time, so only the months of the new rows can hold it already.
+        months = [r[0] for r in rows.select("pickup_month").distinct().collect()]
+        month = F.col("pickup_month")
+        old = table.read("rows").where(month.isin([m for m in months if m is not None]) | (month.isNull() if None in months else F.lit(False)))
+        rows = merge.anti_join(rows, old, key)
+    first = rows.groupBy(*key).agg(F.min("filename").alias("filename"))
+    inserted = rows.join(first, [*key, "filename"])
+    amounts = {c: money(F.col(c)) for c in [*MONEY_COLUMNS, "trip_distance"]}
+    columns = [c for c in table.read("rows").columns]
+    table.append({
+        "rows": inserted.withColumns(amounts).select(*columns),
+        "files": names,
+        "rejects": text.where(F.col("values").isNull()).select("file_name", "line_no", "line").distinct(),
+    })
+
+
+def csv_insert_only_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The typed warehouse table after loading every trip file that it doesn't hold yet."""
+    table = csv_warehouse(spark, root or work_dir(spark, "warehouse"))
+    insert_new_trips(spark, _lines(spark, data_dir), table)
+    return table.read("rows").drop("pickup_month")
 
 
 # ---------------------------------------------------------------- lake tables

@@ -9,6 +9,8 @@ return that model lazily; ``build_models`` materialises the layers.
 from __future__ import annotations
 
 import os
+import zlib
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,8 @@ from triplake.operators import merge, quality, trips
 from triplake.operators.reports import monthly_zone_revenue as zone_revenue
 from triplake.schemas import GREEN, SERVICES, STAGED_COLUMNS, STAGED_NAMES, SURVIVOR_ORDER, TRIP_KEY, YELLOW, Service
 from triplake.session import read_table, work_dir
-from triplake.sources.tables import partition_value, path_has_data, write_partitioned
+from triplake.sources.seeds import SEEDS, load_seeds
+from triplake.sources.tables import partition_value, path_has_data, register_table, write_partitioned
 
 
 def lake(spark: SparkSession, data_dir: str, svc: Service) -> DataFrame:
@@ -158,8 +161,6 @@ def add_lineage_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seed_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four code tables, saved each as its own table, in one (seed, code, label) list."""
-    from triplake.sources.seeds import load_seeds
-
     root = work_dir(spark, "seeds")
     return load_seeds(spark, data_dir, root)
 
@@ -189,29 +190,43 @@ def _write_counted(df: DataFrame, path: str, name: str, partition: tuple | None
     return int(obs.get["rows"])
 
 
+class Sources(NamedTuple):
+    """What the models are built from."""
+
+    trips: dict[str, DataFrame]  # by service, with the lake's columns
+    zones: DataFrame
+    seeds: dict[str, DataFrame]
+
+
+def lake_sources(spark: SparkSession, data_dir: str) -> Sources:
+    """The lake tables, the zone lookup and the seeds of a data folder."""
+    own = {svc.name: lake(spark, data_dir, svc) for svc in SERVICES.values()}
+    return Sources(own, read_table(spark, data_dir, "taxi_zones"), {name: read_table(spark, data_dir, name) for name, _, _ in SEEDS})
+
+
 def build_models(
-    spark: SparkSession, data_dir: str, root: str, full_refresh: bool = True, view_prefix: str = ""
+    spark: SparkSession, sources: Sources, root: str, full_refresh: bool = True, view_prefix: str = ""
 ) -> tuple[dict[str, int], dict[str, DataFrame]]:
     """Materialise every model below ``root``; return row counts and the model frames.
 
-    Staging and marts are Parquet tables, intermediate models are temporary views.
-    Counts are observed while writing, so no model is read twice to count it. The
-    fact table is merged on trip_id unless the build is a full refresh.
+    Staging and marts are tables of the database that :func:`model_database` names, intermediate
+    models are temporary views. Counts are observed while writing, so no model is read twice to count
+    it. The fact table is merged on trip_id unless the build is a full refresh.
     """
-    from triplake.sources.seeds import load_seeds
-
-    load_seeds(spark, data_dir, os.path.join(root, "seeds"))
+    seeds = {name: os.path.join(root, "seeds", name) for name in sources.seeds}
+    for name, path in seeds.items():
+        sources.seeds[name].write.mode("overwrite").parquet(path)
     counts: dict[str, int] = {}
     paths = {name: os.path.join(root, layer, name) for name, layer in MODEL_LAYERS.items()}
     for svc in (GREEN, YELLOW):
         name = f"stg_{svc.name}_tripdata"
-        counts[name] = _write_counted(deduplicated(spark, data_dir, svc), paths[name], name)
+        counts[name] = _write_counted(trips.dedup_by_key(trips.stage_trips(sources.trips[svc.name], svc)), paths[name], name)
     for name in ("stg_taxi_zones", "dim_zones"):
-        counts[name] = _write_counted(zones(spark, data_dir), paths[name], name)
+        counts[name] = _write_counted(trips.dim_zones(sources.zones), paths[name], name)
     stg = {s.name: spark.read.parquet(paths[f"stg_{s.name}_tripdata"]) for s in (GREEN, YELLOW)}
     union = trips.union_all([stg["green"], stg["yellow"]])
     union.createOrReplaceTempView(f"{view_prefix}int_trips_unioned")
-    enrich = trips.enrich_trips(union, read_table(spark, data_dir, "payment_type_lookup"))
+    enrich = trips.enrich_trips(union, spark.read.parquet(seeds["payment_type_lookup"]))
     enrich.createOrReplaceTempView(f"{view_prefix}int_trips_clean_and_enrich")
     counts["int_trips_unioned"] = counts["stg_green_tripdata"] + counts["stg_yellow_tripdata"]
     fct = trips.fact_trips(enrich, spark.read.parquet(paths["dim_zones"])).withColumn(
@@ -251,15 +266,35 @@ def build_models(
         "int_trips_unioned": union,
         "int_trips_clean_and_enrich": enrich,
         "fct_trips": fact_df,
-        "fct_monthly_zone_revenue": spark.read.parquet(paths["fct_monthly_zone_revenue"]),
+        "fct_monthly_zone_revenue": spark.read.parquet(paths["fct_monthly_zone_revenue"]).select(*rev.columns),
     }
+    tables = {name: path for name, path in paths.items() if MODEL_LAYERS[name] != "intermediate"} | seeds
+    for name, path in tables.items():
+        register_table(spark, model_database(spark, root), name, path)
+    frames |= {name: spark.read.parquet(path) for name, path in seeds.items()}
     return counts, frames
 
 
+def model_database(spark: SparkSession, root: str) -> str:
+    """The database whose tables are the models below ``root``; created when absent."""
+    name = f"trip_models_{zlib.crc32(root.encode()):08x}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{os.path.join(root, 'database')}'")
+    return name
+
+
+def check_models(spark: SparkSession, frames: dict[str, DataFrame], root: str) -> DataFrame:
+    """Run the declared tests over built models and keep their results as table ``data_test_results``."""
+    path = os.path.join(root, "tests")
+    quality.run_checks(spark, frames, data_test_suite()).write.mode("overwrite").parquet(path)
+    register_table(spark, model_database(spark, root), "data_test_results", path)
+    return spark.read.parquet(path)
+
+
 def build_trip_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full-refresh build of every model, one row per model with its layer and row count."""
+    """Full-refresh build and test of every model, one row per model with its layer and row count."""
     root = work_dir(spark, "models")
-    counts, _ = build_models(spark, data_dir, root)
+    counts, frames = build_models(spark, lake_sources(spark, data_dir), root)
+    check_models(spark, frames, root)
     rows = [(m, MODEL_LAYERS[m], int(counts[m])) for m in MODEL_LAYERS]
     return spark.createDataFrame(rows, "model string, layer string, rows bigint")
 
@@ -307,10 +342,8 @@ def data_test_suite() -> list[quality.Check]:
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the models, then report each declared test's failure count."""
     root = work_dir(spark, "models")
-    _, frames = build_models(spark, data_dir, root)
-    for seed in ("payment_type_lookup", "vendor_lookup", "ratecode_lookup", "trip_type_lookup"):
-        frames[seed] = read_table(spark, data_dir, seed)
-    return quality.run_checks(spark, frames, data_test_suite())
+    _, frames = build_models(spark, lake_sources(spark, data_dir), root)
+    return check_models(spark, frames, root)
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

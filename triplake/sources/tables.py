@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.session import list_dirs
+
 
 def partition_value(time_col: str, grain: str):
     """Partition expression for a time column: its day or the first day of its month."""
@@ -53,6 +55,14 @@ def save_table(spark: SparkSession, df: DataFrame, name: str, path: str, mode: s
     df.write.format("parquet").mode(mode).option("path", path).saveAsTable(name)
 
 
+def register_table(spark: SparkSession, database: str, name: str, path: str) -> None:
+    """Name the Parquet files at ``path`` in the catalog, in place of an earlier definition."""
+    spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+    spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+    if any("=" in folder for folder in list_dirs(spark, path)):
+        spark.catalog.recoverPartitions(f"{database}.{name}")
+
+
 def path_has_data(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds at least one data file."""
     from triplake.session import file_sizes, path_exists
