@@ -32,6 +32,15 @@ def test_blocked_top_k_matches_brute_force(spark):
     assert by_q == brute(f32(qs), f32(docs), 3)
 
 
+def test_equal_chunks_rank_by_id(spark):
+    rng = np.random.default_rng(8)
+    vector = rng.normal(size=32).tolist()
+    docs = [(i, vector if i % 2 else rng.normal(size=32).tolist()) for i in range(203)]
+    qs = [(i, (np.array(vector) + 0.1 * rng.normal(size=32)).tolist()) for i in range(37)]
+    got = top_k_cosine(spark.createDataFrame(qs, "question_id bigint, embedding array<float>"), spark.createDataFrame(docs, "doc_id bigint, embedding array<float>"), k=3)
+    assert {(r.rank, r.doc_id) for r in got.collect()} == {(1, 1), (2, 3), (3, 5)}
+
+
 def test_index_keeps_latest_usable_chunk(spark):
     import datetime as dt
 

@@ -7,11 +7,12 @@ per input partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from triplake.functions.text import money
 from triplake.operators.trips import file_month_start
-from triplake.schemas import LOCATION_REVENUE_SUMS, ZONE_REVENUE_SUMS
+from triplake.schemas import LOCATION_REVENUE_SUMS, STAGED_NAMES, SURVIVOR_ORDER, TRIP_KEY, ZONE_REVENUE_SUMS
 
 
 def revenue_by_location(trips: DataFrame) -> DataFrame:
@@ -131,3 +132,70 @@ def window_summary(metrics: DataFrame, key_col: str = "PULocationID") -> DataFra
         )
         .orderBy("window_start")
     )
+
+
+def borough_revenue(fact: DataFrame) -> DataFrame:
+    """Monthly revenue per pickup borough and service over the fact table; trips without a borough form one group."""
+    month = F.trunc(F.col("pickup_datetime"), "month").alias("revenue_month")
+    sums = [F.sum(src).alias(out) for src, out in ZONE_REVENUE_SUMS]
+    return fact.groupBy("pickup_borough", month, "service_type").agg(*sums, F.count(F.lit(1)).alias("total_monthly_trips"))
+
+
+def differing_totals(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Months and services whose trips or revenue differ between two monthly reports, with the differences.
+
+    Amounts count as equal when they differ by less than half a cent.
+    """
+    measures = ["total_monthly_trips", *[out for _, out in ZONE_REVENUE_SUMS]]
+    signed = lambda report, sign: report.select("revenue_month", "service_type", *[(F.coalesce(F.col(m), F.lit(0)) * sign).alias(m) for m in measures])
+    totals = signed(a, 1).union(signed(b, -1)).groupBy("revenue_month", "service_type").agg(*[F.sum(m).alias(m) for m in measures])
+    differs = F.exists(F.array(*[F.col(m).cast("double") for m in measures]), lambda x: F.abs(x) >= 0.005)
+    return totals.where(differs)
+
+
+def removed_by_dedup(staged: DataFrame) -> DataFrame:
+    """Per month and service: staged trips, those that deduplication keeps, and why the others go.
+
+    A removed row is ``copied`` when it equals its key's survivor in every column, else ``conflicting``.
+    Identical rows are counted first and each key then carries its survivor's count along, so nothing
+    is joined back and a trip repeated many times shrinks before the shuffle.
+    """
+    keys = ["service_type", *TRIP_KEY]
+    rest = [c for c in STAGED_NAMES if c not in keys and c not in SURVIVOR_ORDER]
+    amount = F.coalesce(money(F.col("total_amount")), F.lit(0))
+    variants = staged.groupBy(*STAGED_NAMES).agg(F.count(F.lit(1)).alias("n"))
+    variants = variants.withColumn("amount", amount).withColumn("revenue", (F.col("n") * F.col("amount")).cast("decimal(28,2)"))
+    survivor = F.min(F.struct(*SURVIVOR_ORDER, *rest, "n", "amount", "revenue")).alias("kept")
+    per_key = variants.groupBy(*keys).agg(survivor, F.sum("n").alias("lake_trips"), F.sum("revenue").alias("lake_revenue"))
+    month = F.trunc("pickup_datetime", "month").alias("revenue_month")
+    measures = {
+        "lake": ("lake_trips", "lake_revenue"),
+        "model": ("1", "kept.amount"),
+        "copied": ("kept.n - 1", "kept.revenue - kept.amount"),
+        "conflicting": ("lake_trips - kept.n", "lake_revenue - kept.revenue"),
+    }
+    sums = []
+    for name, (trips, revenue) in measures.items():
+        sums.append(F.sum(F.expr(trips)).cast("bigint").alias(f"{name}_trips"))
+        sums.append(F.sum(F.expr(revenue)).cast("decimal(18,2)").alias(f"{name}_revenue"))
+    return per_key.groupBy(month, "service_type").agg(*sums)
+
+
+def grouped_quantiles(df: DataFrame, keys: list[str], value: str, tenths: dict[str, int]) -> DataFrame:
+    """Exact interpolated quantiles of a whole-number column per group, and its row count ``rows``.
+
+    ``tenths`` maps output columns to quantiles in tenths. The quantile q of n sorted values lies at
+    position q * (n - 1), between two neighbours. Rows are first counted per value, so a group is never
+    gathered row by row, only value by value. Nulls count as rows but not as values; keys may be null.
+    """
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("count"))
+    known = F.when(F.col(value).isNotNull(), F.col("count")).otherwise(0)
+    group = Window.partitionBy(*keys)
+    counts = counts.withColumn("n", F.sum(known).over(group)).withColumn("upto", F.sum(known).over(group.orderBy(value)))
+    out = []
+    for name, tenth in tenths.items():
+        place = (F.col("n") - 1) * tenth  # in tenths of a position, to stay exact
+        at = lambda position: F.min(F.when(F.col("upto") > position, F.col(value)))
+        low, high = at(F.floor(place / 10)), at(F.ceil(place / 10))
+        out.append((low + (high - low) * F.max(place % 10) / 10).cast("double").alias(name))
+    return counts.groupBy(*keys).agg(F.sum("count").alias("rows"), *out)

@@ -73,11 +73,14 @@ def top_k_cosine(
         kk = min(k, len(doc_ids))
         out_q, out_d, out_s = [], [], []
         for i, qid in enumerate(qs["question_id"].to_numpy(dtype=np.int64)):
-            row = sims[i]
-            order = np.lexsort((doc_ids, -row))[:kk]
+            # The matrix product rounds equal vectors differently by their place in it, so all chunks
+            # within rounding of the last wanted one are scored again on their own.
+            near = np.flatnonzero(sims[i] >= np.partition(sims[i], len(doc_ids) - kk)[len(doc_ids) - kk] - 1e-12)
+            exact = (dm[near] * qm[i]).sum(axis=1)
+            order = np.lexsort((doc_ids[near], -exact))[:kk]
             out_q.extend([qid] * kk)
-            out_d.extend(doc_ids[order].tolist())
-            out_s.extend(row[order].tolist())
+            out_d.extend(doc_ids[near[order]].tolist())
+            out_s.extend(exact[order].tolist())
         return pd.DataFrame({"question_id": out_q, "doc_id": out_d, "similarity": out_s})
 
     cand = (

@@ -40,11 +40,15 @@ def parsed_lines(lines: DataFrame, svc: Service) -> DataFrame:
     return typed.withColumn("skip", skip).withColumn("bad", bad)
 
 
+REJECT_COLUMNS = ["file_name", "line_no", "line", "reason", "column_name"]
+
+
 def land_files(spark: SparkSession, lines: DataFrame, lake_root: str) -> DataFrame:
     """Land each trip file as typed Parquet under service/year/month; return each file's status.
 
     A file with any bad line lands nothing; a landed file replaces only its own
-    month folder. Each service's text is parsed once: the typed lines go to a
+    month folder. The lines to blame are kept beside the landed files, see
+    :func:`csv_line_rejects`. Each service's text is parsed once: the typed lines go to a
     staging folder, the file statuses are aggregated from its flag columns, and
     the lines of landed files are copied into the lake.
     """
@@ -52,7 +56,14 @@ def land_files(spark: SparkSession, lines: DataFrame, lake_root: str) -> DataFra
     for svc in (YELLOW, GREEN):
         stage = os.path.join(lake_root, "_stage", svc.name)
         p = parsed_lines(lines, svc).where(~F.col("skip"))
-        p.select(*svc.column_names, "file_name", "line_no", "bad", "year", "month").write.mode("overwrite").parquet(stage)
+        count = F.size("fields") != F.size("names")
+        flaws = {
+            "line": F.when(F.col("bad"), F.col("line")),
+            "reason": F.when(F.col("bad"), F.when(count, "field_count").otherwise("bad_value")),
+            "column_name": F.when(~count, F.col("bad_column")),
+        }
+        p = p.withColumns(flaws)
+        p.select(*svc.column_names, "file_name", "line_no", "bad", "year", "month", *flaws).write.mode("overwrite").parquet(stage)
         staged = spark.read.parquet(stage)
         counts = staged.groupBy("file_name").agg(
             F.count(F.lit(1)).alias("data_lines"),
@@ -77,6 +88,9 @@ def land_files(spark: SparkSession, lines: DataFrame, lake_root: str) -> DataFra
         )
         status.write.mode("overwrite").parquet(os.path.join(lake_root, "_status", svc.name))
         status = spark.read.parquet(os.path.join(lake_root, "_status", svc.name))
+        # A line that is stored twice is one reject.
+        rejects = staged.where("bad").select(*REJECT_COLUMNS).distinct()
+        rejects.write.mode("overwrite").parquet(os.path.join(lake_root, "_rejects", svc.name))
         landed = status.where(F.col("status") == "landed").select("file_name")
         rows = staged.join(landed, "file_name", "left_semi")
         write_lake(
@@ -101,6 +115,16 @@ def land_monthly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_files(spark, _lines(spark, data_dir), work_dir(spark, "lake"))
 
 
+def csv_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that keeps its monthly file from landing, with the reason and the first bad column.
+
+    ``reason`` is ``field_count`` or ``bad_value``; once all listed lines of a file are mended, it lands.
+    """
+    root = work_dir(spark, "lake")
+    land_files(spark, _lines(spark, data_dir), root)
+    return trips.union_all([spark.read.parquet(os.path.join(root, "_rejects", svc.name)) for svc in (YELLOW, GREEN)])
+
+
 def read_csv_text_columns(spark: SparkSession, data_dir: str, service: str = "green") -> DataFrame:
     """The service's CSV lines after line 1, bound by position as exact text."""
     svc = SERVICES[service]

@@ -79,7 +79,8 @@ def field_by_name(name: str) -> Column:
 def bind_typed(df: DataFrame, columns: list[tuple[str, str]], by: str = "name") -> DataFrame:
     """Bind fields to typed columns by header ``name`` or by ``position``.
 
-    Adds the typed columns and ``bad_value`` (any non-null field failed to parse).
+    Adds the typed columns, ``bad_value`` (any non-null field failed to parse) and ``bad_column``
+    (the header name of the first such field in the line).
     The raw text, the cleaned text and the parsed value are separate projections,
     so each expression is evaluated once per row and every generated method stays small.
     """
@@ -95,10 +96,11 @@ def bind_typed(df: DataFrame, columns: list[tuple[str, str]], by: str = "name")
         cleaned.append(F.when(~t.isin(NULL_TOKENS), t).alias(f"_t{i}"))
     step = step.select("*", *cleaned).drop(*[f"_raw{i}" for i in range(n)])
     step = step.select("*", *[parse_typed(F.col(f"_t{i}"), kind).alias(name) for i, (name, kind) in enumerate(columns)])
-    bad = F.lit(False)
-    for i, (name, _) in enumerate(columns):
-        bad = bad | (F.col(f"_t{i}").isNotNull() & F.col(name).isNull())
-    return step.select("*", bad.alias("bad_value")).drop(*[f"_t{i}" for i in range(n)])
+    failed = F.array_compact(F.array(*[F.when(F.col(f"_t{i}").isNotNull() & F.col(name).isNull(), name) for i, (name, _) in enumerate(columns)]))
+    step = step.select("*", failed.alias("_failed")).drop(*[f"_t{i}" for i in range(n)])
+    first = F.get(F.filter("names", lambda name: F.array_contains("_failed", name)), F.lit(0))
+    bad = F.size("_failed") > 0
+    return step.select("*", bad.alias("bad_value"), F.when(bad, first).alias("bad_column")).drop("_failed")
 
 
 def text_records(lines: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.operators.merge import finish_upsert, upsert_table
+from triplake.sources.tables import path_has_data
 
 
 def with_event_time(df: DataFrame, ms_col: str, out_col: str = "event_time", delay: str | None = "5 seconds") -> DataFrame:
@@ -58,10 +59,22 @@ class MetricSink:
         rows = batch.withColumn("_day", F.to_date(F.col("window_start")))
         upsert_table(self.spark, self.path, rows, self.keys, "_day", self.path + "_stage")
 
-    def read(self) -> DataFrame:
-        from triplake.sources.tables import path_has_data
+    def apply_in_order(self, updates: DataFrame, order: str) -> None:
+        """Apply many batches at once, told apart by the column ``order``.
+
+        One after the other, each would replace the rows of the last, so only the newest row of each key
+        is written.
+        """
+        rest = [c for c in updates.columns if c not in (*self.keys, order)]
+        newest = updates.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), order).alias("row"))
+        self.apply(newest.select(*self.keys, "row.*"))
 
+    def finish(self) -> None:
+        """Complete an update that was cut short. Only the table's writer may call it; ``apply`` does so first."""
         finish_upsert(self.spark, self.path, "_day", self.path + "_stage")
+
+    def read(self) -> DataFrame:
+        """The stored rows; reading never changes the table."""
         if not path_has_data(self.spark, self.path):
             return None
         return self.spark.read.parquet(self.path).drop("_day")
