@@ -16,9 +16,9 @@ from triplake.functions.text import clean_blank, lenient, money
 from triplake.operators import merge, trips
 from triplake.operators.preview import head_sorted
 from triplake.schemas import GREEN, MONEY_COLUMNS, SERVICES, UNIFIED_COLUMNS, YELLOW, Service
-from triplake.session import read_table, work_dir
+from triplake.session import path_exists, read_table, work_dir
 from triplake.sources import csv_lines as csvl
-from triplake.sources.lake import write_lake
+from triplake.sources.lake import empty_month, write_lake
 from triplake.sources.load_log import LoadedTable
 from triplake.sources.tables import partition_value, save_table, write_partitioned
 
@@ -96,6 +96,8 @@ def land_files(spark: SparkSession, lines: DataFrame, lake_root: str) -> DataFra
         write_lake(
             rows.select(*svc.column_names, F.col("file_name").alias("filename"), "year", "month"), lake_root, svc
         )
+        for r in status.where("status = 'landed' and data_lines = 0").collect():  # a file each, so they are few
+            empty_month(spark, lake_root, svc, r.year, r.month)
         statuses.append(status)
     out = reduce(lambda a, b: a.unionByName(b), statuses)
     return out.select(
@@ -233,49 +235,47 @@ def _typed_from_text(values, svc: Service) -> list:
     return cols
 
 
-def json_trip_upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CSV text to JSON records, parsed leniently and upserted on a raw-text row hash.
+def upsert_json_trips(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Upsert the trip files that the table below ``root`` doesn't hold yet; return the table.
 
-    Files apply in name order and a repeated key keeps its highest line within the
-    last file holding it: the upsert result is each key's latest (file, line),
-    computed as one aggregate over all files.
+    CSV text becomes JSON records, which are parsed leniently and keyed by a raw-text row hash. Files
+    apply in name order and a repeated key keeps its highest line within the last file holding it, which
+    one aggregate over all new files finds. The loaded files are recorded after the upsert: if the job
+    stops in between, the next run applies the same rows again, which changes nothing.
     """
-    root = work_dir(spark, "json_load")
-    recs = csv_json_records(_lines(spark, data_dir))
-    recs.write.mode("overwrite").json(os.path.join(root, "records"))
-    j = spark.read.schema("file_name string, line_no bigint, service string, record string").json(
-        os.path.join(root, "records")
-    )
-    parts = []
-    for svc in (YELLOW, GREEN):
-        v = F.from_json(F.col("record"), "map<string,string>")
-        s = j.where(F.col("service") == svc.name).withColumn("values", v)
-        key_cols = ["VendorID", svc.pickup, svc.dropoff, "PULocationID", "DOLocationID", "fare_amount", "trip_distance"]
-        raw = s.select(
-            "file_name",
-            "line_no",
-            *[F.col("values")[c].alias(f"_raw_{i}") for i, c in enumerate(key_cols)],
-            *_typed_from_text(F.col("values"), svc),
-        )
-        raw = raw.withColumn("unique_row_id", raw_text_key([f"_raw_{i}" for i in range(len(key_cols))]))
-        value_cols = [c for c, _ in UNIFIED_COLUMNS]
-        latest = raw.groupBy("unique_row_id").agg(
-            F.max(F.struct("file_name", "line_no", *value_cols)).alias("_s")
-        )
-        out = latest.select(
-            "unique_row_id",
-            F.col("_s.file_name").alias("filename"),
-            F.lit(svc.name).alias("service_type"),
-            *[
-                (money(F.col(f"_s.{c}")) if c in MONEY_COLUMNS else F.col(f"_s.{c}")).alias(c)
-                for c in value_cols
-            ],
-        )
-        parts.append(out)
-    result = reduce(lambda a, b: a.unionByName(b), parts)
+    loaded = LoadedTable(spark, os.path.join(root, "loaded"), {"files": "file_name string"})
+    lines = lines.join(loaded.read("files"), "file_name", "left_anti")
     table = os.path.join(root, "warehouse_trips")
-    result.write.mode("overwrite").partitionBy("service_type").parquet(table)
-    return spark.read.parquet(table).select(*result.columns)
+    names = csvl.trip_file_lines(lines).select("file_name").distinct()
+    kinds = [(c, "decimal(18,2)" if c in MONEY_COLUMNS else kind) for c, kind in UNIFIED_COLUMNS]
+    columns = ["unique_row_id", "filename", "service_type", *[c for c, _ in kinds]]
+    if not names.isEmpty():
+        records = os.path.join(work_dir(spark, "json-load"), "records")
+        csv_json_records(lines).write.json(records)
+        j = spark.read.schema("file_name string, line_no bigint, service string, record string").json(records)
+        parts = []
+        for svc in (YELLOW, GREEN):
+            values = F.from_json("record", "map<string,string>")
+            own = j.where(F.col("service") == svc.name).withColumn("values", values)
+            key = ["VendorID", svc.pickup, svc.dropoff, "PULocationID", "DOLocationID", "fare_amount", "trip_distance"]
+            raw = own.select("file_name", "line_no", *[F.col("values")[c].alias(f"_raw_{i}") for i, c in enumerate(key)], *_typed_from_text(F.col("values"), svc))
+            raw = raw.withColumn("unique_row_id", raw_text_key([f"_raw_{i}" for i in range(len(key))]))
+            latest = raw.groupBy("unique_row_id").agg(F.max(F.struct("file_name", "line_no", *[c for c, _ in kinds])).alias("_s"))
+            amounts = [(money(F.col(f"_s.{c}")) if c in MONEY_COLUMNS else F.col(f"_s.{c}")).alias(c) for c, _ in kinds]
+            parts.append(latest.select("unique_row_id", F.col("_s.file_name").alias("filename"), F.lit(svc.name).alias("service_type"), *amounts))
+        # The key holds the pickup time, so a row and its update share their month.
+        rows = trips.union_all(parts).withColumn("pickup_month", partition_value("pickup_datetime", "month"))
+        merge.upsert_table(spark, table, rows, ["service_type", "unique_row_id"], "pickup_month", os.path.join(root, "_stage"))
+        loaded.append({"files": names})
+    schema = "unique_row_id string, filename string, service_type string, " + ", ".join(f"{c} {kind}" for c, kind in kinds) + ", pickup_month date"
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema).select(*columns)
+    return spark.read.schema(schema).parquet(table).select(*columns)
+
+
+def json_trip_upsert_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The typed warehouse table after every trip file was upserted through JSON records."""
+    return upsert_json_trips(spark, _lines(spark, data_dir), root or work_dir(spark, "json-warehouse"))
 
 
 def csv_warehouse(spark: SparkSession, root: str) -> LoadedTable:
