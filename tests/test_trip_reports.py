@@ -53,3 +53,9 @@ def test_every_line_that_blocks_a_file_is_listed(spark, scratch):
     assert status == {name: ("failed", 3), "yellow_tripdata_2019-02.csv": ("landed", None)}
     got = sorted(map(tuple, spark.read.parquet(f"{scratch}/_rejects/yellow").collect()))
     assert got == [(name, 3, texts[2], "bad_value", "fare_amount"), (name, 4, texts[3], "field_count", None), (name, 6, texts[5], "bad_value", "passenger_count")]
+
+
+def test_csv_rows_can_be_queried_by_name(spark, tiny):
+    rows = files.external_csv_positional(spark, tiny)
+    table = spark.table("yellow_trips_csv")
+    assert table.columns == rows.columns and 0 < table.count() == rows.count()

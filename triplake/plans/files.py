@@ -20,7 +20,7 @@ from triplake.session import path_exists, read_table, work_dir
 from triplake.sources import csv_lines as csvl
 from triplake.sources.lake import empty_month, write_lake
 from triplake.sources.load_log import LoadedTable
-from triplake.sources.tables import partition_value, save_table, write_partitioned
+from triplake.sources.tables import partition_value, register_table, save_table, write_partitioned
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +155,8 @@ def lenient_cast_text(spark: SparkSession, data_dir: str, service: str = "green"
 def external_csv_positional(spark: SparkSession, data_dir: str, service: str = "yellow") -> DataFrame:
     """Typed rows of the service's CSV files bound by position, surplus fields ignored.
 
-    A file holding a line with too few fields or an unparsable value gives no rows.
+    A file holding a line with too few fields or an unparsable value gives no rows. The rows are also
+    the catalog table ``<service>_trips_csv``, which each call defines anew.
     """
     svc = SERVICES[service]
     hdr = csvl.data_lines(csvl.with_headers(csvl.trip_file_lines(_lines(spark, data_dir), [svc.name])))
@@ -166,8 +167,10 @@ def external_csv_positional(spark: SparkSession, data_dir: str, service: str = "
     typed.select("file_name", *svc.column_names, "bad").write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
     bad_files = staged.where(F.col("bad")).select("file_name").distinct()
-    good = staged.join(bad_files, "file_name", "left_anti")
-    return good.select("file_name", *svc.column_names)
+    good = staged.join(bad_files, "file_name", "left_anti").select("file_name", *svc.column_names)
+    good.write.parquet(f"{stage}_rows")
+    register_table(spark, "default", f"{svc.name}_trips_csv", f"{stage}_rows")
+    return spark.read.parquet(f"{stage}_rows")
 
 
 def csv_json_records(lines: DataFrame) -> DataFrame:
