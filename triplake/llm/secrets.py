@@ -24,24 +24,34 @@ ENDPOINT = r"(?i)\b(?:https?|postgres|postgresql|mysql|mongodb|redis|amqp|s3|ftp
 KINDS = ["assign", "access", "hex", "short", "bare"]
 STRONG_LENGTH = 12
 SCOPE = 200
+BLOCK = 256
 _SPAN = "array<struct<start:int,rank:int,end:int,strong:boolean>>"
 
 
 def spans(text: Column, pattern: str, rank: int, strong=lambda match: F.lit(True)) -> Column:
     """Code-point spans of a pattern's matches, left to right.
 
-    The text between matches and the matches themselves give the positions.
+    The text between matches and the matches themselves give the positions. Each step of a fold copies
+    what it has so far, so matches are folded in blocks, and the blocks into the whole.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"))
 
-    def step(found: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(found, F.lit(-1))["end"], F.lit(0)) + F.length(pair["gap"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(pair["match"])).alias("end"), strong(pair["match"]).alias("strong"))
-        return F.when(pair["match"].isNull(), found).otherwise(F.concat(found, F.array(span)))
+    def step(done: Column, pair: Column) -> Column:
+        start = done["at"] + F.length(pair["gap"])
+        end = start + F.length(pair["match"])
+        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), strong(pair["match"]).alias("strong"))
+        return F.struct(F.concat(done["found"], F.array(span)).cast(_SPAN).alias("found"), end.alias("at"))
+
+    def add_block(done: Column, block: Column) -> Column:
+        own = F.aggregate(block, F.struct(none.alias("found"), done["at"].alias("at")), step)
+        return F.aggregate(F.array(own), done, lambda d, o: F.struct(F.concat(d["blocks"], F.array(o["found"])).alias("blocks"), o["at"].alias("at")))
 
     none = F.array().cast(_SPAN)
-    return F.when(F.size(matches) > 0, F.aggregate(F.filter(pairs, lambda p: p["match"].isNotNull()), none, lambda a, p: step(a, p).cast(_SPAN))).otherwise(none)
+    # The array of one element names the matches, so that they are searched for once.
+    blocks = F.flatten(F.transform(F.array(F.filter(pairs, lambda p: p["match"].isNotNull())), lambda p: F.transform(F.sequence(F.lit(1), F.size(p), F.lit(BLOCK)), lambda i: F.slice(p, i, F.lit(BLOCK)))))
+    start = F.struct(F.array().cast(f"array<{_SPAN}>").alias("blocks"), F.lit(0).alias("at"))
+    return F.when(F.size(matches) > 0, F.aggregate(blocks, start, add_block, lambda done: F.flatten(done["blocks"]))).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, scope: int = SCOPE, keep: list[str] | None = None, text_col: str = "text") -> DataFrame:

@@ -57,25 +57,19 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_c
     rules = rules.select(F.concat("host", "path").alias("rule"), F.length("host").alias("host_length"), F.size(F.split("host", "[.]")).alias("labels"), F.length("path").alias("length"), F.struct("host", "path").alias("key"), "verdict")
     rules = staged(rules, "url-rules")
 
-    # Only as many host labels and path characters as listed entries have are looked up; there are few such shapes.
-    shapes = [tuple(r) for r in rules.select("labels", "length").distinct().collect()]
+    # Only path lengths that are listed for a number of host labels are looked up; the table has one row for each number.
+    lengths = staged(rules.groupBy("labels").agg(F.collect_set("length").alias("lengths")), "url-rule-lengths")
     blocks = max(1, rules.count() * BITS_PER_ENTRY // 256)
     block = F.pmod(F.xxhash64("key"), F.lit(blocks)).alias("block")
     bloom = rules.select(block, *_bits("key")).groupBy("block").agg(*[F.bit_or(w).alias(w) for w in _WORDS])
     bloom = staged(bloom, "url-bloom")
 
-    labels = F.split("host", "[.]")
-    keys = [
-        F.when(
-            (F.size(labels) >= n) & (F.length("path") >= length),
-            F.struct(F.array_join(F.slice(labels, -n, n), ".").alias("host"), F.substring("path", 1, length).alias("path")),
-        )
-        for n, length in shapes
-    ]
-    if not keys:
-        return pages.select("*", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
+    parts = F.split("host", "[.]")
     urls = pages.select("host", "path").distinct()
-    asked = urls.select("host", "path", F.explode(F.array_compact(F.array(*keys))).alias("key"))
+    asked = urls.select("*", F.explode(F.sequence(F.lit(1), F.size(parts))).alias("labels")).join(lengths, "labels")
+    ending = F.array_join(F.slice(parts, -F.col("labels"), F.col("labels")), ".").alias("ending")
+    asked = asked.select("host", "path", ending, F.explode(F.filter("lengths", lambda n: n <= F.length("path"))).alias("length"))
+    asked = asked.select("host", "path", F.struct(F.col("ending").alias("host"), F.substring("path", F.lit(1), F.col("length")).alias("path")).alias("key"))
     asked = asked.select("*", block, *[b.alias(f"own_{w}") for b, w in zip(_bits("key"), _WORDS, strict=True)])
     possible = asked.join(bloom, "block")
     for w in _WORDS:

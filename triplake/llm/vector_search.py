@@ -2,8 +2,9 @@
 
 Each vector is cut into two halves, and each half is quantised to its nearest centroid, so the pair
 of centroids names the vector's cell. A query walks the cells in order of summed distance, with a
-heap, until they hold a set share of all vectors; the vectors within that radius are reranked by
-their true distance.
+heap, until they hold a set share of all vectors; only the vectors of the cells within that radius
+are reranked by their true distance. Neighbouring cells are stored together in groups of bounded
+size, and a query is sent only to groups that hold a cell it reached.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from triplake.llm.tables import staged
 CENTROIDS = 256
 SAMPLE = 10_000  # vectors that the centroids are fitted on
 LEAST_PROBED = 100
-QUERY_BLOCK, VECTOR_BLOCK = 512, 4096
+GROUP = 2048  # vectors stored together; chance may put up to about twice as many in one group
 
 
 def fit_centroids(points: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
@@ -111,44 +112,69 @@ def nearest_neighbours(vectors: DataFrame, query_step: int = 100, k: int = 10, p
         counts[one, two] = n
     total = int(counts.sum())
     wanted = max(LEAST_PROBED * k, int(np.ceil(total * probe_share)))
+    # Cells fill the groups in order. One that crosses a group's end is spread over all groups it touches.
+    ends = counts.cumsum().reshape(counts.shape)
+    first, last = (ends - counts) // GROUP, np.maximum(ends - 1, 0) // GROUP
+    groups = -(-total // GROUP)
 
-    def to_radius(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reached(one: np.ndarray, two: np.ndarray, radius: float) -> np.ndarray:
+        # A cell's summed distance may differ in its last digit from the one that set the radius.
+        return one + two <= radius * (1 + 1e-9) + 1e-9
+
+    def to_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 x = _matrix(batch.column(1))
-                one, two = (square_distances(x[:, h], c) for h, c in zip(halves, centroids, strict=True))
-                radius = pa.array([search_radius(a, b, counts, wanted) for a, b in zip(one, two, strict=True)], pa.float64())
-                yield pa.record_batch([batch.column(0), batch.column(1), radius], ["query", "vector", "radius"])
+                radii, lists = [], []
+                for one, two in zip(*(square_distances(x[:, h], c) for h, c in zip(halves, centroids, strict=True)), strict=True):
+                    radii.append(search_radius(one, two, counts, wanted))
+                    cells = reached(one[:, None], two, radii[-1]) & (counts > 0)
+                    open_groups = np.bincount(first[cells], minlength=groups + 1) - np.bincount(last[cells] + 1, minlength=groups + 1)
+                    lists.append(np.flatnonzero(open_groups.cumsum()))
+                yield pa.record_batch([batch.column(0), batch.column(1), pa.array(radii, pa.float64()), pa.array(lists, pa.list_(pa.int64()))], ["query", "vector", "radius", "groups"])
 
     queries = rows.where(F.col("id") % query_step == 0)
     asked = queries.groupBy("vector").agg(F.min("id").alias("query")).select("query", "vector")
-    asked = staged(asked.repartition(F.xxhash64("query") % 64).mapInArrow(to_radius, "query long, vector array<double>, radius double"), "vector-queries")
-
-    def rerank(left: pa.Table, right: pa.Table) -> pa.Table:
-        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if left.num_rows and right.num_rows:
-            x, y = _matrix(left["vector"]), _matrix(right["vector"])
-            ids, queries = right["id"].to_numpy(), left["query"].to_numpy()
-            one, two = (square_distances(x[:, h], c) for h, c in zip(halves, centroids, strict=True))
-            # A cell's summed distance may differ in its last digit from the one that set the radius.
-            within = one[:, right["cell_1"].to_numpy()] + two[:, right["cell_2"].to_numpy()] <= left["radius"].to_numpy()[:, None] * (1 + 1e-9) + 1e-9
-            rough = np.where(within, square_distances(x, y), np.inf)
-            for q in range(len(x)):
-                d = rough[q]
-                reach = np.partition(d, k)[k] if len(d) > k + 1 else np.inf
-                near = np.flatnonzero(within[q] & (d <= reach * (1 + 1e-9) + 1e-9))
-                exact = np.sqrt(((y[near] - x[q]) ** 2).sum(1))
-                best = np.lexsort((ids[near], exact))[: k + 1]
-                out.append((np.full(len(best), queries[q]), ids[near][best], exact[best]))
-        return pa.table([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["query", "id", "score"])
-
-    # Blocks of bounded size: every block of queries meets every block of vectors.
-    query_blocks, vector_blocks = -(-asked.count() // QUERY_BLOCK), -(-total // VECTOR_BLOCK)
-    block = lambda key, n: F.pmod(F.xxhash64(key), F.lit(max(1, n)))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(max(1, n) - 1)).cast("array<long>"))
-    left = asked.withColumn("q", block("query", query_blocks)).withColumn("v", every(vector_blocks))
-    right = indexed.withColumn("v", block("id", vector_blocks)).withColumn("q", every(query_blocks))
-    found = left.groupBy("q", "v").cogroup(right.groupBy("q", "v")).applyInArrow(rerank, "query long, id long, score double")
+    asked = staged(asked.repartition(64, "query").mapInArrow(to_groups, "query long, vector array<double>, radius double, groups array<bigint>"), "vector-queries")
+
+    def to_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cell = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+            spread = last[cell] - first[cell] + 1
+            yield pa.record_batch([pa.array(first[cell] + batch.column(4).to_numpy() % spread), *batch.columns[:4]], ["group", "id", "vector", "cell_1", "cell_2"])
+
+    def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Each group's vectors come first and are held; its queries, however many, stream past them.
+        current, held = None, []
+        for batch in batches:
+            group, radius = batch["group"].to_numpy(), batch["radius"].to_numpy(zero_copy_only=False)
+            is_query = ~np.isnan(radius)
+            starts = np.flatnonzero(np.r_[True, (group[1:] != group[:-1]) | (is_query[1:] != is_query[:-1])][: len(group)])
+            for start, end in zip(starts, np.r_[starts[1:], len(group)], strict=True):
+                part = batch.slice(start, end - start)
+                if group[start] != current:
+                    current, held = group[start], []
+                ids, x = part["id"].to_numpy(), _matrix(part["vector"])
+                if not is_query[start]:
+                    held.append((ids, x, part["cell_1"].to_numpy(), part["cell_2"].to_numpy()))
+                    continue
+                held = [tuple(np.concatenate(c) for c in zip(*held, strict=True))]
+                others, y, cell_1, cell_2 = held[0]
+                one, two = (square_distances(x[:, h], c) for h, c in zip(halves, centroids, strict=True))
+                found = []
+                for q in range(len(x)):
+                    near = np.flatnonzero(reached(one[q, cell_1], two[q, cell_2], radius[start + q]))
+                    exact = np.sqrt(((y[near] - x[q]) ** 2).sum(1))
+                    best = np.lexsort((others[near], exact))[: k + 1]
+                    found.append((np.full(len(best), ids[q]), others[near][best], exact[best]))
+                yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["query", "id", "score"])
+
+    layout = "group long, id long, vector array<double>, cell_1 int, cell_2 int"
+    stored = indexed.withColumn("deal", F.xxhash64("id").bitwiseAND((1 << 62) - 1)).mapInArrow(to_group, layout).withColumn("radius", F.lit(float("nan")))
+    sent = asked.select(F.explode("groups").alias("group"), F.col("query").alias("id"), "vector", F.lit(0).alias("cell_1"), F.lit(0).alias("cell_2"), "radius")
+    tasks = max(1, min(groups, 32 * vectors.sparkSession.sparkContext.defaultParallelism))
+    dealt = stored.union(sent).repartition(tasks, "group").sortWithinPartitions("group", F.isnan("radius").desc())
+    found = dealt.mapInArrow(rerank, "query long, id long, score double")
 
     best = Window.partitionBy("query").orderBy("score", "id")
     found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1).drop("place")
