@@ -59,3 +59,19 @@ def test_csv_rows_can_be_queried_by_name(spark, tiny):
     rows = files.external_csv_positional(spark, tiny)
     table = spark.table("yellow_trips_csv")
     assert table.columns == rows.columns and 0 < table.count() == rows.count()
+
+
+def test_trips_under_way_past_midnight(spark):
+    day = lambda t: f"2019-01-0{t}"
+    trips_ = [
+        ("Green", day("1 10:00:00"), day("1 12:00:00")),
+        ("Green", day("1 12:00:00"), day("1 18:00:00")),  # begins as the first one ends
+        ("Green", day("1 18:00:00"), day("4 00:00:00")),  # over two midnights, up to a third
+        ("Green", day("3 00:00:00"), day("3 12:00:00")),
+        ("Green", day("5 10:00:00"), day("5 10:00:00")),
+        ("Yellow", day("2 06:00:00"), day("2 05:00:00")),
+    ]
+    rows = spark.createDataFrame(trips_, "service_type string, a string, b string")
+    rows = rows.selectExpr("service_type", "cast(a as timestamp_ntz) as pickup_datetime", "cast(b as timestamp_ntz) as dropoff_datetime")
+    got = sorted((str(r.trip_date)[-2:], r.peak_trips, str(r.peak_from)[8:], r.avg_trips) for r in reports.trips_under_way(reports.level_changes(rows)).collect())
+    assert got == [("01", 1, "01 10:00:00", 14 / 24), ("02", 1, "02 00:00:00", 1.0), ("03", 2, "03 00:00:00", 1.5)]

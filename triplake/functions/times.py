@@ -25,6 +25,11 @@ def epoch_millis(ts: Column) -> Column:
     return _minute_of_epoch(ts) * 60_000 + F.floor(seconds * 1000).cast("bigint")
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since the epoch of a zone-less time read as UTC."""
+    return _minute_of_epoch(ts) * 60_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+
+
 def from_epoch_millis(ms: Column) -> Column:
     """Wire milliseconds to a zoned (UTC) timestamp."""
     return F.timestamp_millis(ms)

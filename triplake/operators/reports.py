@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions.text import money
+from triplake.functions.times import epoch_micros
 from triplake.operators.trips import file_month_start
 from triplake.schemas import LOCATION_REVENUE_SUMS, STAGED_NAMES, SURVIVOR_ORDER, TRIP_KEY, ZONE_REVENUE_SUMS
 
@@ -199,3 +200,41 @@ def grouped_quantiles(df: DataFrame, keys: list[str], value: str, tenths: dict[s
         low, high = at(F.floor(place / 10)), at(F.ceil(place / 10))
         out.append((low + (high - low) * F.max(place % 10) / 10).cast("double").alias(name))
     return counts.groupBy(*keys).agg(F.sum("count").alias("rows"), *out)
+
+
+def level_changes(trips: DataFrame) -> DataFrame:
+    """By how many the trips under way change at each moment of each service.
+
+    A trip counts from its pickup up to its dropoff; one that doesn't end after it began never counts.
+    """
+    real = trips.where(F.col("dropoff_datetime") > F.col("pickup_datetime"))
+    change = lambda time, by: real.select("service_type", F.to_date(time).alias("trip_date"), F.col(time).alias("at"), F.lit(by).alias("change"))
+    both = change("pickup_datetime", 1).union(change("dropoff_datetime", -1))
+    return both.groupBy("service_type", "trip_date", "at").agg(F.sum("change").alias("change"))
+
+
+def trips_under_way(changes: DataFrame) -> DataFrame:
+    """Per day and service: most trips at once, since when, and the day's average.
+
+    ``changes`` comes from ``level_changes``; it is read twice, so store it first. Totals by day give the
+    trips that run past each midnight, also into days on which nothing begins or ends. They open the day's
+    running sum, so every day is summed up on its own.
+    """
+    days = Window.partitionBy("service_type").orderBy("trip_date")
+    daily = changes.groupBy("service_type", "trip_date").agg(F.sum("change").alias("net"))
+    daily = daily.withColumn("after", F.sum("net").over(days)).withColumn("next", F.lead("trip_date").over(days))
+    until = F.when(F.col("after") > 0, F.date_sub("next", 1)).otherwise(F.col("trip_date"))
+    daily = daily.select("service_type", (F.col("after") - F.col("net")).alias("before"), "after", F.col("trip_date").alias("first"), F.explode(F.sequence("trip_date", until)).alias("trip_date"))
+    midnights = daily.select("service_type", "trip_date", F.col("trip_date").cast("timestamp_ntz").alias("at"), F.when(F.col("trip_date") == F.col("first"), F.col("before")).otherwise(F.col("after")).alias("change"))
+
+    moments = changes.unionByName(midnights).groupBy("service_type", "trip_date", "at").agg(F.sum("change").alias("change"))
+    day = Window.partitionBy("service_type", "trip_date").orderBy("at")
+    end = F.date_add("trip_date", 1).cast("timestamp_ntz")
+    moments = moments.withColumn("level", F.sum("change").over(day)).withColumn("until", F.coalesce(F.lead("at").over(day), end))
+    length = epoch_micros(F.col("until")) - epoch_micros(F.col("at"))
+    found = moments.groupBy("trip_date", "service_type").agg(
+        F.max("level").alias("peak_trips"),
+        F.max_by("at", F.struct("level", -epoch_micros(F.col("at")))).alias("peak_from"),
+        (F.sum(F.col("level") * length) / F.lit(86_400_000_000)).alias("avg_trips"),
+    )
+    return found.where("peak_trips > 0")

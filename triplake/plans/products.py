@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.json_values import elements_column
+from triplake.operators.price_history import PriceHistory
 from triplake.operators.reports import avg_price_by_brand
 from triplake.session import read_table, work_dir
 
-def product_elements(feeds: DataFrame) -> DataFrame:
-    """One row per element of ``products`` with ``fetch_id``, 0-based ``position`` and its fields.
+
+def product_elements(feeds: DataFrame, keep: tuple[str, ...] = ("fetch_id",)) -> DataFrame:
+    """One row per element of ``products`` with the columns in ``keep``, 0-based ``position`` and its fields.
 
     ``product`` maps each key to the value's kind (string, number, null, other) and
     text. A body that is not valid JSON gives no rows.
     """
-    return feeds.select("fetch_id", F.posexplode(elements_column("products")("body")).alias("position", "product"))
+    return feeds.select(*keep, F.posexplode(elements_column("products")("body")).alias("position", "product"))
 
 
 def text_of(key: str, kind: str):
@@ -26,10 +28,10 @@ def text_of(key: str, kind: str):
     return F.when(v["kind"] == kind, v["text"])
 
 
-def read_products(feeds: DataFrame) -> DataFrame:
+def read_products(feeds: DataFrame, keep: tuple[str, ...] = ("fetch_id",)) -> DataFrame:
     """Typed product rows: id bigint, title, category and brand when JSON strings, price when a JSON number."""
-    return product_elements(feeds).select(
-        "fetch_id",
+    return product_elements(feeds, keep).select(
+        *keep,
         "position",
         F.col("product")["id"]["text"].try_cast("decimal(38,6)").try_cast("bigint").alias("id"),
         *[text_of(k, "string").alias(k) for k in ("title", "category", "brand")],
@@ -78,6 +80,19 @@ def product_brand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return avg_price_by_brand(rows)
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which price each product had from when to when, kept as a table.
+
+    Pages that came with the latest day of fetches are loaded first; all earlier ones arrive late.
+    """
+    feeds = read_table(spark, data_dir, "product_feeds")
+    last_day = F.lit(feeds.agg(F.max(F.to_date("fetched_at"))).first()[0]).cast("date")
+    history = PriceHistory(spark, os.path.join(work_dir(spark, "price-history"), "prices"))
+    for part in (feeds.where(F.to_date("fetched_at") >= last_day), feeds.where(F.to_date("fetched_at") < last_day)):
+        history.add(read_products(part, ("fetch_id", "fetched_at")))
+    return history.read()
+
+
 # DuckDB statements of the product jobs.
 _ELEMENTS = """
 WITH docs AS (
@@ -112,3 +127,17 @@ SELECT fetch_id, position,
        CASE WHEN json_exists(p, '$.price') THEN json_extract_string(p, '$.price') ELSE 'N/A' END AS price
 FROM el
 """
+
+PRODUCT_PRICE_HISTORY_SQL = f"""
+WITH typed AS ({READ_JSON_ARRAY_SQL}),
+seen AS (
+    SELECT id AS product_id, f.fetched_at, arg_max(price, (fetch_id, position)) AS price
+    FROM typed JOIN (SELECT DISTINCT fetch_id, fetched_at FROM product_feeds) f USING (fetch_id)
+    WHERE id IS NOT NULL AND price IS NOT NULL GROUP BY 1, 2
+),
+starts AS (
+    SELECT * FROM seen QUALIFY price IS DISTINCT FROM lag(price) OVER (PARTITION BY product_id ORDER BY fetched_at)
+)
+SELECT product_id, price, fetched_at AS valid_from, lead(fetched_at) OVER (PARTITION BY product_id ORDER BY fetched_at) AS valid_to
+FROM starts
+"""

@@ -38,6 +38,13 @@ def zone_revenue_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet use per day and service: the most trips under way at once, since when, and the average."""
+    path = os.path.join(work_dir(spark, "trips-under-way"), "changes")
+    reports.level_changes(models.union_services(spark, data_dir)).write.parquet(path)
+    return reports.trips_under_way(spark.read.parquet(path))
+
+
 def _equal(columns: list[str]) -> str:
     return " AND ".join(f"a.{c} IS NOT DISTINCT FROM k.{c}" for c in columns)
 
@@ -69,3 +76,15 @@ SELECT pickup_borough, CAST(date_trunc('month', pickup_datetime) AS DATE) AS rev
        {", ".join(f"sum({src}) AS {out}" for src, out in reports.ZONE_REVENUE_SUMS)}, count(*) AS total_monthly_trips
 FROM ({models.FACT_TRIPS_SQL}) GROUP BY 1, 2, 3
 """
+
+# Cuts every trip at midnight, then counts within each day.
+TRIPS_UNDER_WAY_SQL = f"""
+WITH trips AS (SELECT service_type, pickup_datetime AS a, dropoff_datetime AS b FROM ({models.UNION_SERVICES_SQL}) WHERE dropoff_datetime > pickup_datetime),
+days AS (SELECT *, unnest(generate_series(date_trunc('day', a)::TIMESTAMP, b - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS d FROM trips),
+parts AS (SELECT service_type, d, greatest(a, d) AS a, least(b, d + INTERVAL 1 DAY) AS b FROM days),
+moments AS (SELECT service_type, d, t, sum(c) AS c FROM (SELECT service_type, d, a AS t, 1 AS c FROM parts UNION ALL SELECT service_type, d, b, -1 FROM parts) GROUP BY ALL),
+levels AS (SELECT *, sum(c) OVER (PARTITION BY service_type, d ORDER BY t) AS level FROM moments),
+peaks AS (SELECT service_type, d, CAST(max(level) AS BIGINT) AS peak_trips, arg_min(t, (-level, t)) AS peak_from FROM levels GROUP BY ALL),
+shares AS (SELECT service_type, d, sum(epoch_us(b) - epoch_us(a)) / 86400000000 AS avg_trips FROM parts GROUP BY ALL)
+SELECT CAST(d AS DATE) AS trip_date, service_type, peak_trips, peak_from, avg_trips FROM peaks JOIN shares USING (service_type, d)
+"""
