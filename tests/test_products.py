@@ -42,3 +42,8 @@ def test_brand_report_groups_missing_and_null_apart(spark, scratch):
     pages(spark).write.parquet(f"{scratch}/product_feeds.parquet")
     got = [tuple(r) for r in products.product_brand_report(spark, scratch).collect()]
     assert got == [(None, 12345678.9), ("N/A", 1000.0), (" Acme ", 12.5), ('{"a":[1.0,"x"]}', None)]
+
+
+def test_pages_are_not_parsed_by_the_thousand(spark):
+    plan = products.keep_fields(pages(spark), ["brand"])._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan  # an Arrow batch holds thousands of pages

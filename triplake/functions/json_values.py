@@ -2,7 +2,7 @@
 
 Spark's JSON functions print numbers anew (12.50 becomes 12.5) and ignore text
 after the first value. Catalogue pages need both exact, so each task parses its
-own pages here, in Arrow batches.
+own pages here, a hundred at a time.
 """
 
 from __future__ import annotations
@@ -66,5 +66,8 @@ def array_elements(body: str | None, key: str) -> list[dict] | None:
 
 
 def elements_column(key: str):
-    """A function that turns a column of JSON bodies into the elements of the array under ``key``."""
-    return F.udf(lambda body: array_elements(body, key), ELEMENTS_TYPE, useArrow=True)
+    """A function that turns a column of JSON bodies into the elements of the array under ``key``.
+
+    Not with Arrow: its batches hold ten thousand pages, all of them parsed before the first is passed on.
+    """
+    return F.udf(lambda body: array_elements(body, key), ELEMENTS_TYPE, useArrow=False)
