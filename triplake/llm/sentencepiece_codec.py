@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import string
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -51,7 +52,7 @@ class PieceModel:
             self.texts[i] = piece.replace(MARK, " ").encode()
         for value, i in self.bytes.items():
             self.texts[i] = bytes([value])
-        self.sound = lru_cache(1 << 19)(self._sound)
+        self.sound = lru_cache(1 << 17)(self._sound)
         self.halves = lru_cache(None)(self._halves)  # one entry for each piece at most
 
     def _halves(self, piece: str) -> tuple[str, str] | None:
@@ -137,7 +138,7 @@ class Codec:
 
     def __init__(self, model: bytes):
         self.model = PieceModel(model)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # their ids as 32-bit integers, a third of a list's size
         self.characters = 0  # of all known words
         # Pieces never reach from a word into the next blank; other places that none reaches across also part words.
         pieces = "\n".join(self.model.ids)
@@ -166,10 +167,11 @@ class Codec:
         new = {w for own in words for w in own} - self.known.keys()
         self.characters += sum(map(len, new))
         spelled = {w for w in new if w == "\0" + MARK}
-        self.known |= {w: [self.model.bytes.get(b, self.model.unknown) for b in w[1:].encode()] for w in spelled}
-        self.known |= self.model.encode_words(list(new - spelled))
+        ids = {w: [self.model.bytes.get(b, self.model.unknown) for b in w[1:].encode()] for w in spelled}
+        ids |= self.model.encode_words(list(new - spelled))
+        self.known |= {w: array("i", own).tobytes() for w, own in ids.items()}
         known = self.known
-        return [np.array([i for w in own for i in known[w]], np.int32) for own in words]
+        return [np.frombuffer(b"".join([known[w] for w in own]), np.int32) for own in words]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids; the blank that encoding puts in front is dropped."""
