@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from triplake.operators import merge
-from triplake.plans.loads import backfill, load_month
+from triplake.plans.loads import backfill, keys_of_several_files, load_month
 from triplake.schemas import YELLOW
 from triplake.sources.tables import write_partitioned
 
@@ -71,6 +71,12 @@ def test_backfill_equals_month_by_month(spark, scratch):
     assert again.count() == one.count()
 
 
+def test_only_keys_of_several_files_are_joined(spark):
+    rows = [("0a", "f1"), ("0a", "f1"), ("0b", "f2"), ("0b", "f1"), ("0b", "f2"), ("0c", "f2")]
+    found = keys_of_several_files(spark.createDataFrame(rows, "unique_row_id string, filename string"))
+    assert [tuple(r) for r in found.collect()] == [("0b", "f1")]
+
+
 def test_upsert_table_rewrites_only_touched_partitions(spark, scratch):
     path = f"{scratch}/t"
     t = spark.createDataFrame([("a", 1, "2019-01"), ("b", 1, "2019-02")], "k string, v int, p string")

@@ -112,6 +112,13 @@ def month_range(start: str, end: str) -> list[tuple[int, int]]:
     return out
 
 
+def keys_of_several_files(keyed_rows: DataFrame) -> DataFrame:
+    """Row keys that more than one file holds, each with its earliest file."""
+    # The 16 bytes of a key take half the room of its text.
+    files = keyed_rows.groupBy(F.unhex("unique_row_id").alias("key")).agg(F.min("filename").alias("first_file"), F.max("filename").alias("last_file"))
+    return files.where("first_file < last_file").select(F.lower(F.hex("key")).alias("unique_row_id"), "first_file")
+
+
 def backfill(
     spark: SparkSession,
     lake: DataFrame,
@@ -122,10 +129,10 @@ def backfill(
 ) -> DataFrame:
     """Load a range of months in one scan; a repeated key keeps only its earliest file's rows.
 
-    Keys already in the table are skipped, so rerunning a range adds nothing. The
-    earliest file per key comes from an aggregate (partially combined before the
-    shuffle) joined back on (key, file), so a key with very many copies is never
-    gathered into one group.
+    Keys already in the table are skipped, so rerunning a range adds nothing. An
+    aggregate (partially combined before the shuffle) finds the keys that several files
+    hold, so a key with very many copies is never gathered into one group. Those keys
+    are few as a rule, and joining them does not shuffle the trips.
     """
     files = [svc.file_name(y, m) for y, m in month_range(start, end)]
     # The lake is read and hashed once; both uses of the keyed rows read the staged copy.
@@ -134,10 +141,15 @@ def backfill(
     cand = spark.read.parquet(stage)
     if path_has_data(spark, table_path):
         cand = merge.anti_join(cand, target_keys_for(spark, table_path, cand, svc), ["unique_row_id"])
-    first = cand.groupBy("unique_row_id").agg(F.min("filename").alias("filename"))
-    kept = cand.join(first, ["unique_row_id", "filename"], "inner").select(*cand.columns)
+    repeated = keys_of_several_files(cand)
+    # Written first, so that the planner knows its size when it chooses the join.
+    repeats = f"{stage}_repeats"
+    repeated.write.parquet(repeats)
+    kept = cand.join(spark.read.schema(repeated.schema).parquet(repeats), "unique_row_id", "left")
+    kept = kept.where("first_file is null or filename = first_file").select(*cand.columns)
     write_partitioned(with_partition(kept, svc), table_path, WAREHOUSE_PARTITION, ["unique_row_id"], mode="append")
     drop_own_folder(spark, stage)
+    drop_own_folder(spark, repeats)
     return spark.read.parquet(table_path).drop(WAREHOUSE_PARTITION)
 
 
