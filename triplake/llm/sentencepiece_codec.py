@@ -10,10 +10,13 @@ model's own segmentation.
 
 from __future__ import annotations
 
+import gc
 import re
 import string
+import threading
 from array import array
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -26,6 +29,7 @@ from triplake.llm.text import kept_and_text
 MARK = "▁"  # stands for a blank inside pieces
 _LETTERS = "A-Za-z\u00c0-\u024f"
 CACHED_WORDS, CACHED_CHARACTERS = 500_000, 10_000_000
+IDLE_SECONDS = 5
 
 
 class PieceModel:
@@ -184,6 +188,30 @@ def _codec(model: bytes) -> Codec:
     return Codec(model)
 
 
+def _forget() -> None:
+    _codec.cache_clear()
+    gc.collect()  # the model's own caches refer back to it
+
+
+_forgetting = threading.Timer(0, _forget)
+
+
+@contextmanager
+def shared_codec(model: bytes, idle_seconds: float = IDLE_SECONDS) -> Iterator[Codec]:
+    """The worker's codec, given up when no task has asked for it for a while.
+
+    Spark keeps Python workers for later stages, which would otherwise run beside its memory.
+    """
+    global _forgetting
+    _forgetting.cancel()
+    try:
+        yield _codec(model)
+    finally:
+        _forgetting = threading.Timer(idle_seconds, _forget)
+        _forgetting.daemon = True
+        _forgetting.start()
+
+
 def tokenize(docs: DataFrame, model_file: str, keep: list[str] | None = None, text_col: str = "text") -> DataFrame:
     """Encode every whole text and decode it again.
 
@@ -201,16 +229,16 @@ def tokenize(docs: DataFrame, model_file: str, keep: list[str] | None = None, te
     schema = f"kept {rows.schema['kept'].dataType.simpleString()}, token_ids array<int>, n_tokens int, decoded string"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(model)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = text_of(part).to_pylist()
-                ids = codec.encode([t or "" for t in texts])
-                decoded = [None if t is None else codec.decode(i) for t, i in zip(texts, ids, strict=True)]
-                null = np.array([t is None for t in texts], bool)
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])), mask=pa.array(null))
-                yield pa.record_batch([part.column(0), lists, pa.array(np.diff(ends)), pa.array(decoded, pa.string())], ["kept", *added])
+        with shared_codec(model) as codec:
+            for batch in batches:
+                for at in range(0, batch.num_rows, 500):
+                    part = batch.slice(at, 500)
+                    texts = text_of(part).to_pylist()
+                    ids = codec.encode([t or "" for t in texts])
+                    decoded = [None if t is None else codec.decode(i) for t, i in zip(texts, ids, strict=True)]
+                    null = np.array([t is None for t in texts], bool)
+                    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])), mask=pa.array(null))
+                    yield pa.record_batch([part.column(0), lists, pa.array(np.diff(ends)), pa.array(decoded, pa.string())], ["kept", *added])
 
     return rows.mapInArrow(run, schema).select("kept.*", *added)
