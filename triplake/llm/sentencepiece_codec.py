@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding of whole corpora.
 
-A batch's distinct marked words are sorted, which lays them out as a trie in depth-first order: each
+A batch's distinct words are sorted, which lays them out as a trie in depth-first order: each
 word keeps the forward table of the prefix it shares with the one before and only goes on from
 there. The forward table is a Viterbi search over the model's pieces. With a unigram model a path's
 score is the sum of its pieces' scores. With a byte-pair model a path is sound only if no two
@@ -29,7 +29,7 @@ from triplake.llm.text import kept_and_text
 MARK = "▁"  # stands for a blank inside pieces
 _LETTERS = "A-Za-z\u00c0-\u024f"
 CACHED_WORDS, CACHED_CHARACTERS = 500_000, 10_000_000
-IDLE_SECONDS = 5
+IDLE_SECONDS = 1  # tasks of one stage follow each other faster, the next stage hardly does
 
 
 class PieceModel:
@@ -39,8 +39,10 @@ class PieceModel:
         own = SentencePieceProcessor(model_proto=model)
         ids = range(own.get_piece_size())
         plain = [i for i in ids if not (own.is_byte(i) or own.is_control(i) or own.is_unknown(i) or own.is_unused(i))]
-        self.ids = {own.id_to_piece(i): i for i in plain}
-        self.scores = {own.id_to_piece(i): own.get_score(i) for i in plain}
+        # Blanks stay blanks here: a marked word takes twice the memory, as the mark needs two bytes a character.
+        own_text = {i: own.id_to_piece(i).replace(MARK, " ") for i in plain}
+        self.ids = {piece: i for i, piece in own_text.items()}
+        self.scores = {piece: own.get_score(i) for i, piece in own_text.items()}
         self.longest = max(map(len, self.ids))
         # Lengths of the pieces by their last two characters, longest first.
         lengths: dict[str, set[int]] = {}
@@ -53,7 +55,7 @@ class PieceModel:
         self.merges = all(float(s).is_integer() for s in self.scores.values())
         self.texts = [b""] * len(ids)
         for piece, i in self.ids.items():
-            self.texts[i] = piece.replace(MARK, " ").encode()
+            self.texts[i] = piece.encode()
         for value, i in self.bytes.items():
             self.texts[i] = bytes([value])
         self.sound = lru_cache(1 << 17)(self._sound)
@@ -91,7 +93,7 @@ class PieceModel:
     def _ids(self, piece: str) -> list[int]:
         if piece in self.ids:
             return [self.ids[piece]]
-        return [self.bytes.get(b, self.unknown) for b in piece.encode()]
+        return [self.bytes.get(b, self.unknown) for b in piece.replace(" ", MARK).encode()]
 
     def encode_words(self, words: list[str]) -> dict[str, list[int]]:
         """Piece ids of each distinct word, walking the sorted words depth first."""
@@ -147,11 +149,11 @@ class Codec:
         # Pieces never reach from a word into the next blank; other places that none reaches across also part words.
         pieces = "\n".join(self.model.ids)
         apart = "".join(re.escape(c) for c in string.punctuation if not re.search(f"[{_LETTERS}]{re.escape(c)}", pieces))
-        ends = f"(?=[{MARK}\n{apart}]|\\Z)"
-        self.words = re.compile(f"{MARK}*[{_LETTERS}]+{ends}|\n|{MARK}*[^{MARK}\n]+|{MARK}+")
+        ends = f"(?=[ \n{apart}]|\\Z)"
+        self.words = re.compile(f" *[{_LETTERS}]+{ends}|\n| *[^ \n]+| +")
 
     def split(self, text: str) -> list[str]:
-        """Words that no piece reaches across; joined, they are the text with its blanks marked.
+        """Words that no piece reaches across; joined, they are a blank and the text.
 
         A mark in the text itself, which pieces can't tell from a blank, becomes a word that starts
         with a null character, to be spelled in bytes.
@@ -159,9 +161,9 @@ class Codec:
         if not text:
             return []
         first, *rest = text.split(MARK)
-        words = self.words.findall(MARK + first.replace(" ", MARK))
+        words = self.words.findall(" " + first)
         for part in rest:
-            words += ["\0" + MARK, *self.words.findall(part.replace(" ", MARK))]
+            words += ["\0" + MARK, *self.words.findall(part)]
         return words
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:

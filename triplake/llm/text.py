@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Texts are hashed in runs of about this many bytes, so the arrays stay in the CPU's cache.
-RUN_BYTES = 1 << 20
+# Texts are hashed in runs of about this many bytes: the arrays, which take some hundred bytes for each, stay small.
+RUN_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C13
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
