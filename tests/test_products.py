@@ -1,3 +1,4 @@
+from triplake.functions.json_values import array_elements
 from triplake.plans import products
 
 # Made-up catalogue pages: exact number texts, a repeated key, null and missing keys, and three invalid bodies.
@@ -47,3 +48,8 @@ def test_brand_report_groups_missing_and_null_apart(spark, scratch):
 def test_pages_are_not_parsed_by_the_thousand(spark):
     plan = products.keep_fields(pages(spark), ["brand"])._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan  # an Arrow batch holds thousands of pages
+
+
+def test_only_chosen_fields_leave_a_page():
+    body = '{"products": [{"id": 7, "reviews": ["long"], "price": 1.50}, {"reviews": []}, 3]}'
+    assert array_elements(body, "products", frozenset({"id", "price"})) == [{"id": ("number", "7"), "price": ("number", "1.50")}, {}, {}]

@@ -8,6 +8,7 @@ own pages here, a hundred at a time.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import functions as F
 
@@ -49,8 +50,8 @@ def field(value) -> tuple[str, str | None]:
     return "other", _clean(json_text(value))
 
 
-def array_elements(body: str | None, key: str) -> list[dict] | None:
-    """Fields of every element of the array under ``key``; an element that is no object has none.
+def array_elements(body: str | None, key: str, fields: frozenset[str]) -> list[dict] | None:
+    """The chosen fields of every element of the array under ``key``; an element that is no object has none.
 
     None when the body is null, is not exactly one JSON object or holds no such
     array. Of a repeated key the last value counts.
@@ -60,14 +61,16 @@ def array_elements(body: str | None, key: str) -> list[dict] | None:
         items = doc.get(key) if isinstance(doc, dict) else None
         if not isinstance(items, list):
             return None
-        return [{_clean(k): field(v) for k, v in e.items()} if isinstance(e, dict) else {} for e in items]
+        return [{k: field(v) for k, v in ((_clean(k), v) for k, v in e.items()) if k in fields} if isinstance(e, dict) else {} for e in items]
     except (ValueError, RecursionError):
         return None
 
 
-def elements_column(key: str):
+def elements_column(key: str, fields: Iterable[str]):
     """A function that turns a column of JSON bodies into the elements of the array under ``key``.
 
+    Only the chosen fields leave Python: the others can be most of a page.
     Not with Arrow: its batches hold ten thousand pages, all of them parsed before the first is passed on.
     """
-    return F.udf(lambda body: array_elements(body, key), ELEMENTS_TYPE, useArrow=False)
+    chosen = frozenset(fields)
+    return F.udf(lambda body: array_elements(body, key, chosen), ELEMENTS_TYPE, useArrow=False)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,13 @@ from triplake.operators.reports import avg_price_by_brand
 from triplake.session import read_table, work_dir
 
 
-def product_elements(feeds: DataFrame, keep: tuple[str, ...] = ("fetch_id",)) -> DataFrame:
-    """One row per element of ``products`` with the columns in ``keep``, 0-based ``position`` and its fields.
+def product_elements(feeds: DataFrame, fields: Iterable[str], keep: tuple[str, ...] = ("fetch_id",)) -> DataFrame:
+    """One row per element of ``products`` with the columns in ``keep``, 0-based ``position`` and chosen fields.
 
-    ``product`` maps each key to the value's kind (string, number, null, other) and
+    ``product`` maps each key in ``fields`` that the element has to the value's kind (string, number, null, other) and
     text. A body that is not valid JSON gives no rows.
     """
-    return feeds.select(*keep, F.posexplode(elements_column("products")("body")).alias("position", "product"))
+    return feeds.select(*keep, F.posexplode(elements_column("products", fields)("body")).alias("position", "product"))
 
 
 def text_of(key: str, kind: str):
@@ -30,7 +31,7 @@ def text_of(key: str, kind: str):
 
 def read_products(feeds: DataFrame, keep: tuple[str, ...] = ("fetch_id",)) -> DataFrame:
     """Typed product rows: id bigint, title, category and brand when JSON strings, price when a JSON number."""
-    return product_elements(feeds, keep).select(
+    return product_elements(feeds, ("id", "title", "category", "brand", "price"), keep).select(
         *keep,
         "position",
         F.col("product")["id"]["text"].try_cast("decimal(38,6)").try_cast("bigint").alias("id"),
@@ -49,7 +50,7 @@ def keep_fields(feeds: DataFrame, fields: list[str], default: str = "N/A") -> Da
 
     Strings give their text, numbers, objects and arrays their JSON text.
     """
-    return product_elements(feeds).select("fetch_id", "position", *[kept_field(k, default).alias(k) for k in fields])
+    return product_elements(feeds, fields).select("fetch_id", "position", *[kept_field(k, default).alias(k) for k in fields])
 
 
 def read_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def product_brand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = read_table(spark, data_dir, "product_feeds")
     # Brand, price text and numeric price come from the same element row (a fetch stored twice
     # repeats its elements, so joining kept fields back by position would multiply them).
-    kept = product_elements(feeds).select(
+    kept = product_elements(feeds, ("brand", "price")).select(
         "fetch_id",
         "position",
         kept_field("brand").alias("brand"),
