@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.llm.components import connected_components
-from triplake.llm.tables import staged
+from triplake.llm.tables import filtered_before_shuffle, staged
 from triplake.llm.text import byte_codes, gram_hashes, word_runs
 
 BANDS, BAND_ROWS = 25, 5
@@ -192,9 +192,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     members = staged(banded.join(shared, "band"), "bucket-members")
 
     # Only documents of shared buckets are ever compared: their texts are set aside once.
-    compared = members.select("node").distinct()
-    texts = docs.join(compared, docs.id == compared.node, "left_semi").dropDuplicates(["id"])
-    texts = staged(texts.select(F.col("id").alias("node"), "text"), "bucket-texts")
+    compared = staged(members.groupBy("node").agg(F.count("*").alias("buckets")), "compared")
+    with filtered_before_shuffle(compared):
+        texts = docs.join(compared.where("buckets > 0"), docs.id == compared.node, "left_semi").dropDuplicates(["id"])
+        texts = staged(texts.select(F.col("id").alias("node"), "text"), "bucket-texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):

@@ -8,10 +8,10 @@ An access key id needs no endpoint beside it, as it names its service itself.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Callable
 
-from triplake.llm.tables import staged
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
@@ -25,33 +25,72 @@ KINDS = ["assign", "access", "hex", "short", "bare"]
 STRONG_LENGTH = 12
 SCOPE = 200
 BLOCK = 256
-_SPAN = "array<struct<start:int,rank:int,end:int,strong:boolean>>"
+_SPAN = "struct<start:int,rank:int,end:int,strong:boolean>"
+_SPANS = f"array<{_SPAN}>"
+_PARTS = f"array<struct<start:int,secret:{_SPAN},name:int,endpoint:int,named:boolean,placed:boolean>>"
+
+
+def scan(items: Column, state: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Map the items of an array that isn't empty from left to right, with a running state.
+
+    ``step`` takes the state and an item and gives the mapped item and the next state; ``kind`` is the
+    result's type. Each step of a fold copies what it has so far, so items are folded in blocks, and the
+    blocks into the whole.
+    """
+
+    def add(done: Column, item: Column) -> Column:
+        out, after = step(done["state"], item)
+        return F.struct(F.concat(done["out"], F.array(out).cast(kind)).alias("out"), after.alias("state"))
+
+    def add_block(done: Column, block: Column) -> Column:
+        own = F.aggregate(block, F.struct(F.array().cast(kind).alias("out"), done["state"].alias("state")), add)
+        return F.aggregate(F.array(own), done, lambda d, o: F.struct(F.concat(d["blocks"], F.array(o["out"])).alias("blocks"), o["state"].alias("state")))
+
+    # The array of one element names the items, so that they are worked out once.
+    blocks = F.flatten(F.transform(F.array(items), lambda p: F.transform(F.sequence(F.lit(1), F.size(p), F.lit(BLOCK)), lambda i: F.slice(p, i, F.lit(BLOCK)))))
+    start = F.struct(F.array().cast(f"array<{kind}>").alias("blocks"), state.alias("state"))
+    return F.aggregate(blocks, start, add_block, lambda done: F.flatten(done["blocks"]))
 
 
 def spans(text: Column, pattern: str, rank: int, strong=lambda match: F.lit(True)) -> Column:
     """Code-point spans of a pattern's matches, left to right.
 
-    The text between matches and the matches themselves give the positions. Each step of a fold copies
-    what it has so far, so matches are folded in blocks, and the blocks into the whole.
+    The text between matches and the matches themselves give the positions.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"))
 
-    def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + F.length(pair["gap"])
         end = start + F.length(pair["match"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), strong(pair["match"]).alias("strong"))
-        return F.struct(F.concat(done["found"], F.array(span)).cast(_SPAN).alias("found"), end.alias("at"))
+        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), strong(pair["match"]).alias("strong")), end
 
-    def add_block(done: Column, block: Column) -> Column:
-        own = F.aggregate(block, F.struct(none.alias("found"), done["at"].alias("at")), step)
-        return F.aggregate(F.array(own), done, lambda d, o: F.struct(F.concat(d["blocks"], F.array(o["found"])).alias("blocks"), o["at"].alias("at")))
+    found = scan(F.filter(pairs, lambda p: p["match"].isNotNull()), F.lit(0), step, _SPANS)
+    return F.when(F.size(matches) > 0, found).otherwise(F.array().cast(_SPANS))
+
+
+def linked(weak: Column, names: Column, endpoints: Column, scope: int) -> Column:
+    """The weak candidates that start within ``scope`` characters of both a name and an endpoint.
+
+    All parts are put in order of their start. Going through them once each way, the last name and the
+    last endpoint passed are the nearest ones on that side.
+    """
+    no = F.lit(None).cast("int")
+
+    def part(found: Column, secret: bool = False, name: bool = False, endpoint: bool = False) -> Column:
+        own = lambda s: F.struct(s["start"], F.when(F.lit(secret), s), F.when(F.lit(name), s["start"]), F.when(F.lit(endpoint), s["start"]), F.lit(False), F.lit(False))
+        return F.transform(found, own).cast(_PARTS)
+
+    def step(last: Column, p: Column) -> tuple[Column, Column]:
+        name, endpoint = F.coalesce(p["name"], last["name"]), F.coalesce(p["endpoint"], last["endpoint"])
+        near = lambda place: F.coalesce(F.abs(p["start"] - place) <= scope, F.lit(False))
+        seen = F.struct(p["start"], p["secret"], p["name"], p["endpoint"], p["named"] | near(name), p["placed"] | near(endpoint))
+        return seen, F.struct(name.alias("name"), endpoint.alias("endpoint"))
 
-    none = F.array().cast(_SPAN)
-    # The array of one element names the matches, so that they are searched for once.
-    blocks = F.flatten(F.transform(F.array(F.filter(pairs, lambda p: p["match"].isNotNull())), lambda p: F.transform(F.sequence(F.lit(1), F.size(p), F.lit(BLOCK)), lambda i: F.slice(p, i, F.lit(BLOCK)))))
-    start = F.struct(F.array().cast(f"array<{_SPAN}>").alias("blocks"), F.lit(0).alias("at"))
-    return F.when(F.size(matches) > 0, F.aggregate(blocks, start, add_block, lambda done: F.flatten(done["blocks"]))).otherwise(none)
+    parts = F.sort_array(F.concat(part(weak, secret=True), part(names, name=True), part(endpoints, endpoint=True)))
+    for _ in range(2):
+        parts = F.reverse(scan(parts, F.struct(no.alias("name"), no.alias("endpoint")), step, _PARTS))
+    return F.transform(F.filter(parts, lambda p: p["secret"].isNotNull() & p["named"] & p["placed"]), lambda p: p["secret"])
 
 
 def find_secrets(docs: DataFrame, scope: int = SCOPE, keep: list[str] | None = None, text_col: str = "text") -> DataFrame:
@@ -63,7 +102,8 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE, keep: list[str] | None = N
     secret) and ``bare`` (a 40-character token). Returns one row per input row: the columns in ``keep`` (all by default) and
     ``secrets``, an array of (start, end, kind, strong) in order of start, then kind; positions count
     code points and the end is exclusive. Null text counts as empty and has none. Repeated rows are
-    scanned each. An input column named ``secrets`` is replaced.
+    scanned each. An input column named ``secrets`` is replaced. Every text is judged on its own, so
+    nothing is shuffled or set aside.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c != "secrets"]
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -71,27 +111,15 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE, keep: list[str] | None = N
     own = docs.select(
         F.struct(*keep).alias("kept"),
         F.concat(spans(text, ASSIGN, 0, long_value), spans(text, ACCESS, 1), spans(text, HEX, 2), spans(text, BARE, 4, lambda _: F.lit(False))).alias("found"),
-        F.monotonically_increasing_id().alias("row"),
         text.alias("text"),
     )
-    weak = F.exists("found", lambda s: ~s["strong"])
-    none = F.array().cast(_SPAN)
-    key_ids = F.filter("found", lambda s: s["rank"] == 1)
-    own = own.withColumn("names", F.when(weak, F.concat(key_ids, spans(F.col("text"), IDENTIFIER, 0))).otherwise(none))
-    own = own.withColumn("endpoints", F.when(weak, F.concat(key_ids, spans(F.col("text"), ENDPOINT, 0))).otherwise(none))
-    own = staged(own.drop("text"), "secret-spans")
-
-    # A range frame over each text's parts joins every candidate with all parts in its scope.
-    part = lambda column, kind: own.where(F.exists("found", lambda s: ~s["strong"])).select("row", F.explode(column).alias("span"), F.lit(kind).alias("part"))
-    parts = part(F.filter("found", lambda s: ~s["strong"]), "secret").union(part("names", "name")).union(part("endpoints", "endpoint"))
-    near = Window.partitionBy("row").orderBy("span.start").rangeBetween(-scope, scope)
-    linked = parts.withColumn("named", F.max(F.col("part") == "name").over(near)).withColumn("placed", F.max(F.col("part") == "endpoint").over(near))
-    linked = linked.where("part = 'secret' and named and placed").groupBy("row").agg(F.collect_list("span").alias("linked"))
-
-    kept = F.array_sort(F.concat(F.filter("found", lambda s: s["strong"]), F.coalesce("linked", none)))
+    weak, key_ids = F.filter("found", lambda s: ~s["strong"]), F.filter("found", lambda s: s["rank"] == 1)
+    near = linked(weak, F.concat(key_ids, spans(F.col("text"), IDENTIFIER, 0)), F.concat(key_ids, spans(F.col("text"), ENDPOINT, 0)), scope)
+    near = F.when(F.exists("found", lambda s: ~s["strong"]), near).otherwise(F.array().cast(_SPANS))
+    own = own.select("kept", F.array_sort(F.concat(F.filter("found", lambda s: s["strong"]), near)).alias("found"))
     kind = lambda s: F.element_at(F.array(*map(F.lit, KINDS)), F.when((s["rank"] == 0) & ~s["strong"], 4).otherwise(s["rank"] + 1))
-    secrets = F.transform(kept, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), kind(s).alias("kind"), s["strong"].alias("strong")))
-    return own.join(linked, "row", "left").select("kept.*", secrets.alias("secrets"))
+    secrets = F.transform("found", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), kind(s).alias("kind"), s["strong"].alias("strong")))
+    return own.select("kept.*", secrets.alias("secrets"))
 
 
 def span_list(found: Column) -> Column:
