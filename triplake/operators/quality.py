@@ -87,15 +87,17 @@ def run_checks(spark: SparkSession, models: dict[str, DataFrame], suite: list[Ch
 def _row_level_failures(df: DataFrame, model: str, checks: list[Check]) -> DataFrame:
     """Failures of a table's not-null and accepted-values tests, from one pass over it.
 
-    Every violation becomes a (test number, offending value) pair; the pairs are
-    counted per value, combined before the shuffle, and then per test.
+    Rows that pass every test are left out first. Every violation of the others becomes a
+    (test number, offending value) pair; the pairs are counted per value, combined before
+    the shuffle, and then per test.
     """
-    found = []
+    found, violations = [], []
     for i, c in enumerate(checks):
         col = F.col(c.columns[0])
         bad = col.isNull() if c.kind == "not_null" else ~col.isin(list(c.values))
+        violations.append(bad)
         found.append(F.when(bad, F.struct(F.lit(i).alias("i"), col.cast("string").alias("value"))))
-    pairs = df.select(F.explode(F.array_compact(F.array(*found))).alias("p")).groupBy("p").agg(F.count(F.lit(1)).alias("n"))
+    pairs = df.where(reduce(lambda a, b: a | b, violations)).select(F.explode(F.array_compact(F.array(*found))).alias("p")).groupBy("p").agg(F.count(F.lit(1)).alias("n"))
     counts = pairs.agg(
         *[
             F.coalesce(F.sum(F.when(F.col("p.i") == i, F.col("n") if c.kind == "not_null" else F.lit(1))), F.lit(0))
